@@ -13,6 +13,8 @@ text and a reason, for inspection.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,9 +28,10 @@ from barsmith.schemas import (
     TRADE_FIELDS,
 )
 
-# Bits of seq below the arrival millisecond: room for the trades that arrive
-# within one millisecond.
-SEQ_RANK_BITS = 21
+# Layout of seq below the arrival millisecond: 3 bits of micro-batch number
+# (0 for a table), then the trade's rank among the trades of that millisecond.
+SEQ_BATCH_BITS = 3
+SEQ_RANK_BITS = 18
 _MAX_EPOCH_MILLIS = 100_000_000_000_000
 
 
@@ -78,10 +81,17 @@ def _reason() -> Column:
         .when(F.exists(data, lambda t: parse_timestamp(t["timestamp"]).isNull()), F.lit("bad timestamp"))
     )
     for f in NUMERIC_TRADE_FIELDS:
-        reason = reason.when(F.exists(data, lambda t, f=f: _bad_number(t[f])), F.lit(f"bad {f}"))
+        reason = reason.when(F.exists(data, _bad_field(f)), F.lit(f"bad {f}"))
     return reason
 
 
+def _bad_field(name: str):
+    def check(t: Column) -> Column:
+        return _bad_number(t[name])
+
+    return check
+
+
 def _strict_ok() -> Column:
     """True when no top-level or trade field lies outside the published names."""
     top = F.json_object_keys("_payload")
@@ -169,7 +179,7 @@ def _whole(text: Column) -> Column:
     return F.coalesce(text.try_cast("long"), text.try_cast("double").try_cast("long"))
 
 
-def decoded_trades(decoded: DataFrame) -> DataFrame:
+def decoded_trades(decoded: DataFrame, batch_id: int = 0) -> DataFrame:
     """One typed row per trade of each accepted message.
 
     ``seq`` orders trades by (record time, partition, offset, position): the
@@ -178,6 +188,9 @@ def decoded_trades(decoded: DataFrame) -> DataFrame:
     of trade counts over the records of one millisecond, in the same window
     partitioning that removed redelivered copies, so no extra shuffle is
     needed and the numbering does not depend on how the input is split.
+    On a stream each micro-batch numbers its own records; ``batch_id`` fills
+    the bits between, so numbers stay unique when one millisecond's records
+    are split across micro-batches.
     """
     w = Window.partitionBy("_arrival_ms").orderBy("timestamp", "partition", "offset")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
@@ -194,10 +207,10 @@ def decoded_trades(decoded: DataFrame) -> DataFrame:
     )
     rank = F.col("_base") + F.col("position")
     limit = 1 << SEQ_RANK_BITS
-    seq = F.when(
-        rank < F.lit(limit),
-        F.shiftleft(F.col("_arrival_ms"), SEQ_RANK_BITS) + rank,
-    ).otherwise(F.raise_error(F.lit(f"more than {limit} trades arrived within one millisecond")).cast("long"))
+    high = F.shiftleft(F.col("_arrival_ms"), SEQ_BATCH_BITS + SEQ_RANK_BITS) + F.lit(
+        (batch_id % (1 << SEQ_BATCH_BITS)) << SEQ_RANK_BITS
+    )
+    seq = F.when(rank < F.lit(limit), high + rank).otherwise(F.raise_error(F.lit(f"more than {limit} trades arrived within one millisecond")).cast("long"))
     tr = F.col("_t")
     return t.select(
         "partition",
@@ -219,6 +232,29 @@ def decoded_trades(decoded: DataFrame) -> DataFrame:
     )
 
 
+def decimal_lit(n: int) -> Column:
+    """A whole number beyond 64 bits as a decimal(38,0) literal."""
+    return F.lit(Decimal(n)).cast("decimal(38,0)")
+
+
+def arrival_order(arrival="timestamp", partition="partition", offset="offset", position="position") -> Column:
+    """An exact arrival-order key without numbering: decimal(38,0) of
+    (record millisecond, partition, offset, position), for streams where
+    analytic windows are not available. Fails on values beyond its digits."""
+    ms = F.unix_millis(F.col(arrival)).cast("decimal(38,0)")
+    p, o, q = F.col(partition), F.col(offset), F.col(position)
+    ok = p.between(0, 99_999) & o.between(0, 999_999_999_999_999) & q.between(0, 99_999)
+    key = (
+        ms * decimal_lit(10**25)
+        + p.cast("decimal(38,0)") * decimal_lit(10**20)
+        + o.cast("decimal(38,0)") * decimal_lit(10**5)
+        + q.cast("decimal(38,0)")
+    )
+    return F.when(ok, key.cast("decimal(38,0)")).otherwise(
+        F.raise_error(F.lit("partition, offset or position beyond the arrival-order key")).cast("decimal(38,0)")
+    )
+
+
 def strict_check(decoded_strict: DataFrame) -> DataFrame:
     """Each distinct record, accepted or not under strict decoding."""
     return decoded_strict.select("partition", "offset", F.col("reason").isNull().alias("accepted"))
