@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,10 +38,19 @@ def store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables,
-    as named by ``spark.checkpoint.dir``."""
+    as named by ``spark.checkpoint.dir``.
+
+    On a cluster the setting is required. A local session (one machine, as
+    in tests) without it gets a fresh temporary folder, set as its checkpoint
+    folder for the rest of the session.
+    """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that write need a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs that write need a shared folder")
+        d = tempfile.mkdtemp(prefix="barsmith-")
+        spark.sparkContext.setCheckpointDir(d)
+        spark.conf.set("spark.checkpoint.dir", d)
     return d.rstrip("/")
 
 

@@ -121,14 +121,13 @@ def distinct_records(records: DataFrame) -> DataFrame:
     )
 
 
-def decode_records(records: DataFrame, strict: bool = False) -> DataFrame:
-    """Distinct records with their parsed message and a ``reason`` column
-    (null for an accepted record). ``strict`` also refuses fields outside the
-    published names."""
+def parse_records(records: DataFrame, strict: bool = False) -> DataFrame:
+    """Records with their parsed message and a ``reason`` column (null for an
+    accepted record); row by row, so it also runs on a stream. ``strict``
+    also refuses fields outside the published names."""
     payload = F.make_valid_utf8(F.col("value").cast("string"))
     out = (
-        distinct_records(records)
-        .withColumn("_payload", payload)
+        records.withColumn("_payload", payload)
         .withColumn(
             "_msg",
             F.from_json("_payload", RAW_MESSAGE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}),
@@ -142,6 +141,11 @@ def decode_records(records: DataFrame, strict: bool = False) -> DataFrame:
     return out
 
 
+def decode_records(records: DataFrame, strict: bool = False) -> DataFrame:
+    """Distinct records, parsed and checked (see ``parse_records``)."""
+    return parse_records(distinct_records(records), strict)
+
+
 def rejected_records(decoded: DataFrame) -> DataFrame:
     """Records whose payload failed decoding: raw text (invalid UTF-8 bytes
     replaced) and the first failure found."""
@@ -255,6 +259,27 @@ def arrival_order(arrival="timestamp", partition="partition", offset="offset", p
     )
 
 
+def exploded_trades(parsed: DataFrame) -> DataFrame:
+    """Typed trades of accepted parsed records without numbering them, for
+    streams: arrival order is the ``arrival_order`` key instead of ``seq``."""
+    t = parsed.where(F.col("reason").isNull()).select(
+        "partition", "offset", "timestamp", F.posexplode("_msg.data").alias("position", "_t")
+    )
+    tr = F.col("_t")
+    return t.select(
+        "partition",
+        "offset",
+        F.col("position").cast("int").alias("position"),
+        arrival_order().alias("arrival_order"),
+        F.col("timestamp").alias("arrival_ts"),
+        cut_to_millis(parse_timestamp(tr["timestamp"])).alias("timestamp"),
+        tr["symbol"].alias("symbol"),
+        tr["side"].alias("side"),
+        F.coalesce(_number(tr["size"]), F.lit(0.0)).alias("size"),
+        F.coalesce(_number(tr["price"]), F.lit(0.0)).alias("price"),
+    )
+
+
 def strict_check(decoded_strict: DataFrame) -> DataFrame:
     """Each distinct record, accepted or not under strict decoding."""
     return decoded_strict.select("partition", "offset", F.col("reason").isNull().alias("accepted"))

@@ -1,0 +1,176 @@
+"""Per-trade running bars and heartbeats on a stream, with
+``applyInPandasWithState``: analytic windows are not available on streams,
+so each key's new trades are gathered per micro-batch, sorted by arrival and
+folded into the key's state with vectorised pandas."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from barsmith.functions.columns import to_micros, window_end
+from barsmith.schemas import MEASURES
+
+_STATE_FIELDS = [
+    ("trades", T.LongType()),
+    ("buys", T.LongType()),
+    ("sells", T.LongType()),
+    ("buy_volume", T.DoubleType()),
+    ("sell_volume", T.DoubleType()),
+    ("buy_open", T.DoubleType()),
+    ("sell_open", T.DoubleType()),
+    ("buy_high", T.DoubleType()),
+    ("sell_high", T.DoubleType()),
+    ("buy_low", T.DoubleType()),
+    ("sell_low", T.DoubleType()),
+    ("buy_close", T.DoubleType()),
+    ("sell_close", T.DoubleType()),
+    ("last_buy_timestamp", T.TimestampType()),
+    ("last_sell_timestamp", T.TimestampType()),
+    ("open", T.DoubleType()),
+    ("high", T.DoubleType()),
+    ("low", T.DoubleType()),
+    ("close", T.DoubleType()),
+]
+RUNNING_STATE = T.StructType([T.StructField(n, t) for n, t in _STATE_FIELDS])
+
+
+def _running_schema(keys: Sequence[str]) -> T.StructType:
+    fields = [T.StructField(k, T.StringType()) for k in keys]
+    fields += [
+        T.StructField("window_end", T.TimestampType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("position", T.IntegerType()),
+    ]
+    fields += [T.StructField(n, t) for n, t in _STATE_FIELDS]
+    return T.StructType(fields)
+
+
+def _side_run(prices: pd.Series, mask: np.ndarray, seed_open, seed_high, seed_low, seed_close):
+    p = prices.where(mask)
+    first = p.dropna().iloc[0] if mask.any() else np.nan
+    open_ = seed_open if not pd.isna(seed_open) else first
+    opens = pd.Series(np.where(np.cumsum(mask) > 0, open_, seed_open), index=p.index)
+    high = p.fillna(-np.inf).cummax()
+    low = p.fillna(np.inf).cummin()
+    if not pd.isna(seed_high):
+        high = np.maximum(high, seed_high)
+        low = np.minimum(low, seed_low)
+    high = pd.Series(high, index=p.index).replace(-np.inf, np.nan)
+    low = pd.Series(low, index=p.index).replace(np.inf, np.nan)
+    close = p.ffill().fillna(seed_close) if not pd.isna(seed_close) else p.ffill()
+    return opens, high, low, close
+
+
+def _fold(pdf: pd.DataFrame, prev: dict | None) -> pd.DataFrame:
+    """Running measures of one key's new trades, continuing ``prev``."""
+    pdf = pdf.sort_values(["arrival_ts", "partition", "offset", "position"], kind="stable").reset_index(drop=True)
+    prev = prev or {}
+    buy = (pdf["side"] == "Buy").fillna(False).to_numpy(dtype=bool)
+    sell = ~buy
+    size = pdf["size"].fillna(0.0).astype(float)
+    price = pdf["price"].fillna(0.0).astype(float)
+    out = pd.DataFrame(index=pdf.index)
+    out["trades"] = prev.get("trades", 0) + np.arange(1, len(pdf) + 1)
+    out["buys"] = prev.get("buys", 0) + np.cumsum(buy)
+    out["sells"] = prev.get("sells", 0) + np.cumsum(sell)
+    out["buy_volume"] = prev.get("buy_volume", 0.0) + np.cumsum(np.where(buy, size, 0.0))
+    out["sell_volume"] = prev.get("sell_volume", 0.0) + np.cumsum(np.where(sell, size, 0.0))
+    for side, mask in (("buy", buy), ("sell", sell)):
+        o, h, lo, c = _side_run(
+            price, mask, prev.get(f"{side}_open"), prev.get(f"{side}_high"), prev.get(f"{side}_low"), prev.get(f"{side}_close")
+        )
+        out[f"{side}_open"], out[f"{side}_high"], out[f"{side}_low"], out[f"{side}_close"] = o, h, lo, c
+        ts = pdf["timestamp"].where(mask).ffill()
+        seed_ts = prev.get(f"last_{side}_timestamp")
+        out[f"last_{side}_timestamp"] = ts.fillna(seed_ts) if seed_ts is not None and not pd.isna(seed_ts) else ts
+    o, h, lo, c = _side_run(price, np.ones(len(pdf), dtype=bool), prev.get("open"), prev.get("high"), prev.get("low"), prev.get("close"))
+    out["open"], out["high"], out["low"], out["close"] = o, h, lo, c
+    for k in ("partition", "offset", "position"):
+        out[k] = pdf[k].to_numpy()
+    return out
+
+
+def _running_func(keys: Sequence[str]):
+    names = [n for n, _ in _STATE_FIELDS]
+
+    def func(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        pdf = pd.concat(list(batches), ignore_index=True)
+        prev = dict(zip(names, state.get)) if state.exists else None
+        out = _fold(pdf, prev)
+        last = out.iloc[-1]
+        state.update(tuple(None if pd.isna(last[n]) else last[n] for n in names))
+        end = key[-1]
+        state.setTimeoutTimestamp(int(pd.Timestamp(end).timestamp() * 1000) + 10 * 60 * 1000)
+        for i, k in enumerate(keys):
+            out[k] = key[i]
+        out["window_end"] = end
+        yield out
+
+    return func
+
+
+def stream_running_bars(trades: DataFrame, keys: Sequence[str] = ("symbol",), width="1 minute", watermark="10 minutes") -> DataFrame:
+    """After every trade, its series' bar of the window so far. State per
+    (series, window) is kept until the trade-time watermark passes the window
+    end by 10 minutes. Prices of a side without trades stay null until
+    published."""
+    keys = list(keys)
+    t = trades.where(F.col("timestamp").isNotNull()).withColumn("window_end", window_end("timestamp", width))
+    t = t.withWatermark("timestamp", watermark)
+    cols = [*keys, "window_end", "partition", "offset", "position", "arrival_ts", "timestamp", "side", "size", "price"]
+    return t.select(*cols).groupBy(*keys, "window_end").applyInPandasWithState(
+        _running_func(keys), _running_schema(keys), RUNNING_STATE, "append", GroupStateTimeout.EventTimeTimeout
+    )
+
+
+_HEARTBEAT_STATE = T.StructType([T.StructField("bar", T.StringType()), T.StructField("last", T.LongType())])
+
+
+def stream_heartbeat_bars(bars: DataFrame, keys: Sequence[str] = ("symbol",), period="63 seconds") -> DataFrame:
+    """Pass final bars through and, while a series receives no newer bar,
+    repeat its latest one every ``period`` of wall clock with new time labels
+    (counts kept). One processing-time timeout per series, reset by each real
+    bar; timeouts fire in micro-batches even when no data arrives."""
+    keys = list(keys)
+    p_ms = to_micros(period) // 1000
+    payload = F.to_json(F.struct(*MEASURES))
+    schema = T.StructType(
+        [T.StructField(k, T.StringType()) for k in keys]
+        + [T.StructField("bar", T.StringType()), T.StructField("timestamp", T.TimestampType()), T.StructField("is_copy", T.BooleanType())]
+    )
+
+    def func(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = []
+        if state.hasTimedOut:
+            bar, last = state.get
+            label = last + p_ms
+            rows.append((*key, bar, pd.Timestamp(label, unit="ms", tz="UTC"), True))
+            state.update((bar, label))
+            state.setTimeoutDuration(p_ms)
+        else:
+            pdf = pd.concat(list(batches), ignore_index=True).sort_values("processing_timestamp")
+            passed = pd.DataFrame({"bar": pdf["bar"].to_numpy(), "timestamp": pdf["timestamp"].to_numpy(), "is_copy": False})
+            for i, k in enumerate(keys):
+                passed.insert(i, k, key[i])
+            last_row = pdf.iloc[-1]
+            state.update((last_row["bar"], int(pd.Timestamp(last_row["processing_timestamp"]).timestamp() * 1000)))
+            state.setTimeoutDuration(p_ms)
+            yield passed[[*keys, "bar", "timestamp", "is_copy"]]
+            return
+        yield pd.DataFrame(rows, columns=[*keys, "bar", "timestamp", "is_copy"])
+
+    src = bars.select(*keys, payload.alias("bar"), "timestamp", "processing_timestamp")
+    return src.groupBy(*keys).applyInPandasWithState(
+        func, schema, _HEARTBEAT_STATE, "update", GroupStateTimeout.ProcessingTimeTimeout
+    )
