@@ -126,12 +126,12 @@ def parse_records(records: DataFrame, strict: bool = False) -> DataFrame:
     accepted record); row by row, so it also runs on a stream. ``strict``
     also refuses fields outside the published names."""
     payload = F.make_valid_utf8(F.col("value").cast("string"))
+    parsed = F.from_json("_payload", RAW_MESSAGE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN})
+    # The parse sits in a one-row generator so that filters on the checks
+    # above it cannot be rewritten to repeat the parse once per check.
     out = (
         records.withColumn("_payload", payload)
-        .withColumn(
-            "_msg",
-            F.from_json("_payload", RAW_MESSAGE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}),
-        )
+        .select("*", F.inline(F.array(F.struct(parsed.alias("_msg")))))
         .withColumn("reason", _reason())
     )
     if strict:
