@@ -13,7 +13,8 @@ from barsmith.operators import closing as C
 from barsmith.operators import gaps as G
 from barsmith.operators import reports as R
 from barsmith.operators.feed import carried_final_bars, live_bar_feed, running_bars
-from barsmith.plans.common import history, trades
+from barsmith.plans.common import fresh_dir, history, trades
+from barsmith.sinks.files import write_lines
 from barsmith.schemas import BAR_COLUMNS, MEASURES
 
 SYMBOL = ("symbol",)
@@ -129,7 +130,12 @@ def encode_bars_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bars_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    return deadline_bars(spark, data_dir).select("symbol", "window_end", bar_text().alias("line"))
+    """Final bars as the printed text lines, also written to a text folder."""
+    out = fresh_dir(spark, "bar-text")
+    deadline_bars(spark, data_dir).select("symbol", "window_end", bar_text().alias("line")).write.parquet(f"{out}/lines")
+    lines = spark.read.parquet(f"{out}/lines")
+    write_lines(lines, f"{out}/text")
+    return lines
 
 
 def carried_deadline_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -147,7 +147,8 @@ def final_bars(spark: SparkSession, out: str, keys: Sequence[str] = ("symbol",),
     clock = stream_clock(spark, out)
     until = F.timestamp_micros(F.unix_micros(F.lit(clock)) - F.lit(to_micros(grace)))
     filled = fill_gaps(bars, keys, width, until=until)
-    return stamp_bars(filled, grace=grace)
+    due = plus("window_end", grace) <= F.lit(clock)
+    return stamp_bars(filled.where(~F.col("is_filled") | due), grace=grace)
 
 
 def late_bars(spark: SparkSession, out: str, keys: Sequence[str] = ("symbol",), per_batch: bool = False) -> DataFrame:
