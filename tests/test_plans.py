@@ -42,3 +42,10 @@ def test_multi_width_reads_trades_once(spark, sf0001):
     p = plan(df)
     assert p.count("FileScan parquet") + p.count("Scan parquet") >= 1
     assert df.count() > trades(spark, sf0001).count() / 10
+
+
+def test_running_bars_shuffle_by_chunk(spark, sf0001):
+    p = plan(archive.running_bars_job(spark, sf0001))
+    assert "_chunk" in p and any(
+        "hashpartitioning(symbol" in line and "_chunk" in line for line in p.splitlines() if "Exchange" in line
+    )
