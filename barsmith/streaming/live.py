@@ -72,6 +72,11 @@ class LiveBarJob:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        # Every action on the micro-batch would run its plan again, the
+        # redelivery filter included, so the batch and its decoding are kept
+        # for the three writes below. A micro-batch is bounded by the source's
+        # per-trigger limit.
+        batch = batch.persist()
         decoded = decode_records(batch).persist()
         try:
             rejected_records(decoded).write.mode("overwrite").parquet(self._path("quarantine", batch_id))
@@ -79,6 +84,7 @@ class LiveBarJob:
             batch.agg(F.max("timestamp").alias("clock")).write.mode("overwrite").parquet(self._path("clock", batch_id))
         finally:
             decoded.unpersist()
+            batch.unpersist()
         trades = spark.read.parquet(self._path("trades", batch_id))
         labelled = trades.where(F.col("timestamp").isNotNull()).withColumn("window_end", window_end("timestamp", self.width))
         is_late = F.col("arrival_ts") >= plus("window_end", self.grace)
