@@ -21,6 +21,7 @@ Folders under ``out``:
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,6 +57,7 @@ class LiveBarJob:
         late: str = "separate",
         deliver: bool = False,
         jdbc_sink=None,
+        store_path: str | None = None,
     ):
         if late not in ("separate", "drop"):
             raise ValueError("late must be 'separate' or 'drop'")
@@ -66,6 +68,7 @@ class LiveBarJob:
         self.late = late
         self.deliver = deliver
         self.jdbc_sink = jdbc_sink
+        self.store_path = store_path
 
     def _path(self, name: str, batch_id: int) -> str:
         return f"{self.out}/{name}/batch_id={int(batch_id)}"
@@ -94,6 +97,33 @@ class LiveBarJob:
         states.write.mode("overwrite").parquet(self._path("states", batch_id))
         if self.deliver:
             self._deliver(spark, labelled, batch_id)
+        if self.store_path:
+            self._merge_store(spark, labelled, batch_id)
+
+    def _merge_store(self, spark: SparkSession, labelled: DataFrame, batch_id: int) -> None:
+        """Merge the bars this batch may have changed into the bar table, by
+        symbol and window end, once per batch id.
+
+        Every bar from the earliest window that received on-time trades in
+        this batch, or that came due since the previous batch, is recomputed
+        from the state log and merged; earlier bars cannot have changed. A
+        marker per merged batch makes a replayed batch skip the merge; a
+        crash between merge and marker repeats an idempotent merge."""
+        from barsmith.sinks.files import merge_bar_table
+
+        marker = self._path("store_batches", batch_id)
+        if _exists(spark, marker):
+            return
+        before = self._clock_before(spark, batch_id)
+        touched = labelled.where(F.col("arrival_ts") < plus("window_end", self.grace)).agg(F.min("window_end")).collect()[0][0]
+        starts = [x for x in (touched,) if x is not None]
+        if before is not None:
+            starts.append(before - _timedelta(self.grace) - _timedelta(self.width))
+        bars = final_bars(spark, self.out, self.keys, self.width, self.grace, up_to_batch=batch_id)
+        if starts:
+            bars = bars.where(F.col("window_end") >= F.lit(min(starts)))
+        merge_bar_table(spark, self.store_path, bars.select(*STORE_COLUMNS), self._path("store_staging", batch_id))
+        spark.createDataFrame([(int(batch_id),)], "batch_id long").write.mode("overwrite").parquet(marker)
 
     def _clock_before(self, spark: SparkSession, batch_id: int):
         try:
@@ -137,20 +167,42 @@ def logged_states(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(f"{out.rstrip('/')}/states")
 
 
-def stream_clock(spark: SparkSession, out: str):
-    """The greatest record time the job has seen."""
-    return spark.read.parquet(f"{out.rstrip('/')}/clock").agg(F.max("clock")).collect()[0][0]
+def stream_clock(spark: SparkSession, out: str, up_to_batch: int | None = None):
+    """The greatest record time the job has seen (up to a batch)."""
+    clocks = spark.read.parquet(f"{out.rstrip('/')}/clock")
+    if up_to_batch is not None:
+        clocks = clocks.where(F.col("batch_id") <= up_to_batch)
+    return clocks.agg(F.max("clock")).collect()[0][0]
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+
 
+def _timedelta(width) -> dt.timedelta:
+    return dt.timedelta(microseconds=to_micros(width))
 
-def final_bars(spark: SparkSession, out: str, keys: Sequence[str] = ("symbol",), width="1 minute", grace="4 seconds") -> DataFrame:
+
+def final_bars(
+    spark: SparkSession,
+    out: str,
+    keys: Sequence[str] = ("symbol",),
+    width="1 minute",
+    grace="4 seconds",
+    up_to_batch: int | None = None,
+) -> DataFrame:
     """The job's final bars: per series, one bar per window with on-time
-    trades (merged over all batches), and after the series' first bar a flat
-    carried bar for every idle window whose deadline the clock has passed."""
+    trades (merged over all batches, or those up to ``up_to_batch``), and
+    after the series' first bar a flat carried bar for every idle window whose
+    deadline the clock has passed."""
     keys = list(keys)
     g = [*keys, "window_end"]
     states = logged_states(spark, out).where(~F.col("is_late"))
+    if up_to_batch is not None:
+        states = states.where(F.col("batch_id") <= up_to_batch)
     bars = states.groupBy(*g).agg(*merge_aggregates()).select(*g, *measure_columns())
-    clock = stream_clock(spark, out)
+    clock = stream_clock(spark, out, up_to_batch)
     until = F.timestamp_micros(F.unix_micros(F.lit(clock)) - F.lit(to_micros(grace)))
     filled = fill_gaps(bars, keys, width, until=until)
     due = plus("window_end", grace) <= F.lit(clock)
@@ -187,11 +239,14 @@ def run_live_job(
     jdbc_sink=None,
     trigger: dict | None = None,
     redelivery_horizon: str = "1 hour",
+    store_path: str | None = None,
 ):
-    """Start the live job on a stream of topic records; returns the query."""
+    """Start the live job on a stream of topic records; returns the query.
+    With ``store_path``, every micro-batch merges its bars into that
+    day-partitioned bar table."""
     from barsmith.streaming.sources import without_redeliveries
 
-    handler = LiveBarJob(out, keys, width, grace, late, deliver, jdbc_sink)
+    handler = LiveBarJob(out, keys, width, grace, late, deliver, jdbc_sink, store_path)
     writer = without_redeliveries(records, redelivery_horizon).writeStream.foreachBatch(handler).option(
         "checkpointLocation", checkpoint
     )
