@@ -6,7 +6,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def oracle_queries() -> dict[str, str]:
+def result_statements() -> dict[str, str]:
     folder = resources.files(__name__)
     return {
         f.name[: -len(".sql")]: f.read_text()

@@ -11,7 +11,6 @@ from barsmith.operators import closing as C
 from barsmith.operators import reports as R
 from barsmith.operators.running import running_states
 from barsmith.plans.common import fresh_dir, history, records
-from barsmith.schemas import MEASURES
 from barsmith.sinks.files import write_quarantine, write_trades
 from barsmith.sources import topic as T
 from barsmith.sources.topic import decimal_lit
@@ -20,10 +19,12 @@ SYMBOL = ("symbol",)
 
 
 def decoded(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Distinct topic records of the dump, parsed and checked."""
     return T.decode_records(records(spark, data_dir), strict=strict)
 
 
 def topic_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded trades of the dump, numbered in arrival order."""
     return T.decoded_trades(decoded(spark, data_dir))
 
 
@@ -41,34 +42,41 @@ def decode_and_quarantine(spark: SparkSession, data_dir: str, out_dir: str) -> t
 
 
 def decode_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded trades of the topic dump, one row per trade, written to a table; malformed messages are quarantined."""
     trades, _ = decode_and_quarantine(spark, data_dir, fresh_dir(spark, "decoded-topic"))
     return trades
 
 
 def reject_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topic records whose payload fails decoding, with their raw text and reason, written to a quarantine folder."""
     out = fresh_dir(spark, "quarantine")
     write_quarantine(T.rejected_records(decoded(spark, data_dir)), out)
     return spark.read.parquet(out)
 
 
 def strict_message_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each topic record, accepted or not under strict decoding that also refuses unknown fields."""
     return T.strict_check(decoded(spark, data_dir, strict=True))
 
 
 def message_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each accepted message with trades and its event time, the greatest trade time it holds."""
     return T.message_event_times(decoded(spark, data_dir))
 
 
 def replay_topic_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minute bars rebuilt from the topic dump by trade time, after quarantining bad messages."""
     trades, _ = decode_and_quarantine(spark, data_dir, fresh_dir(spark, "replay-topic"))
     return B.trade_bars(trades, SYMBOL, "1 minute")
 
 
 def topic_late_trade_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The late-only bars the live job sets aside, recomputed from the topic dump."""
     return C.late_trade_bars(topic_trades(spark, data_dir), SYMBOL, "1 minute", "4 seconds")
 
 
 def topic_running_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The running bar after every trade, as the live job published them, recomputed from the topic dump."""
     t = topic_trades(spark, data_dir).select(
         "partition", "offset", "position", "symbol", "seq", "timestamp", "side", "size", "price"
     )
@@ -95,10 +103,12 @@ def unified_bar_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic partition, repeated deliveries and missing offsets."""
     return R.offset_audit(records(spark, data_dir))
 
 
 def message_lateness_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour, accepted messages that reached the broker after the watermark lag and the closing deadline."""
     return R.message_lateness(message_event_time(spark, data_dir))
 
 

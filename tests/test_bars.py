@@ -25,7 +25,7 @@ def t(h, m, s, ms=0):
 
 
 # Trades made up for the test; arrival order differs from trade-time order.
-G1 = [
+SAMPLE = [
     (10, "S0", t(0, 0, 10, 200), t(0, 0, 10), "Buy", 100, 100.0),
     (20, "S0", t(0, 0, 10, 200), t(0, 0, 10), "Sell", 200, 99.5),
     (30, "S0", t(0, 0, 30, 200), t(0, 0, 30), "Buy", 300, 102.0),
@@ -38,8 +38,8 @@ LATE = (65, "S0", t(0, 3, 30), t(0, 0, 40), "Sell", 5, 90.0)
 
 
 @pytest.fixture(scope="module")
-def g1(spark):
-    return spark.createDataFrame(G1, SCHEMA)
+def sample(spark):
+    return spark.createDataFrame(SAMPLE, SCHEMA)
 
 
 def row_of(df, **where):
@@ -53,8 +53,8 @@ def prices(r, side=""):
     return (getattr(r, f"{p}open"), getattr(r, f"{p}high"), getattr(r, f"{p}low"), getattr(r, f"{p}close"))
 
 
-def test_final_bars_and_filling(g1):
-    final = C.deadline_bars(g1)
+def test_final_bars_and_filling(sample):
+    final = C.deadline_bars(sample)
     filled = G.fill_gaps(final, ("symbol",), "1 minute").orderBy("window_end").collect()
     assert [r.window_end for r in filled] == [t(0, 1, 0), t(0, 2, 0), t(0, 3, 0), t(0, 4, 0), t(0, 5, 0)]
     b1, b2, b3, b4, b5 = filled
@@ -72,17 +72,17 @@ def test_final_bars_and_filling(g1):
     assert not b5.is_filled
 
 
-def test_running_bars(g1):
-    rows = {r.seq: r for r in running_bars(g1.drop("arrival_ts")).collect()}
+def test_running_bars(sample):
+    rows = {r.seq: r for r in running_bars(sample.drop("arrival_ts")).collect()}
     assert len(rows) == 7
     assert (rows[20].trades, prices(rows[20])) == (2, (100.0, 100.0, 99.5, 99.5))
     assert (rows[40].trades, prices(rows[40], "buy"), rows[40].last_buy_timestamp) == (4, (100.0, 102.0, 100.0, 101.0), t(0, 0, 5))
     assert (rows[50].window_end, rows[50].trades) == (t(0, 2, 0), 1)
-    final = row_of(B.trade_bars(g1), window_end=t(0, 1, 0))
+    final = row_of(B.trade_bars(sample), window_end=t(0, 1, 0))
     assert prices(rows[60]) == prices(final) and rows[60].trades == final.trades
 
 
-def test_running_bars_split_into_chunks_equal_one_window(spark, g1):
+def test_running_bars_split_into_chunks_equal_one_window(spark, sample):
     many = spark.range(0, 3000).select(
         (F.col("id") * 7 % 3001).alias("seq"),
         F.lit("S0").alias("symbol"),
@@ -103,7 +103,7 @@ def test_repeated_rows_see_each_other(spark):
 
 
 def test_late_policies(spark):
-    df = spark.createDataFrame(G1 + [LATE], SCHEMA)
+    df = spark.createDataFrame(SAMPLE + [LATE], SCHEMA)
     final = C.deadline_bars(df)
     assert row_of(final, window_end=t(0, 1, 0)).trades == 5
     late = C.late_trade_bars(df).collect()
@@ -136,8 +136,8 @@ def test_series_keys(spark):
     assert B.trade_bars(df, ("symbol",)).count() == 2
 
 
-def test_payload_and_text(g1):
-    final = C.deadline_bars(g1).select("window_end", bar_json().alias("j"), bar_text().alias("x"))
+def test_payload_and_text(sample):
+    final = C.deadline_bars(sample).select("window_end", bar_json().alias("j"), bar_text().alias("x"))
     bar = row_of(final, window_end=t(0, 2, 0))
     p = json.loads(bar.j)
     assert p == {
@@ -154,21 +154,21 @@ def test_payload_and_text(g1):
     assert bar.x.endswith("close=103.00, windowEnd=2024-01-01 00:02:00.0}")
 
 
-def test_heartbeat_copies(g1):
-    final = C.deadline_bars(g1).where(F.col("window_end") == t(0, 1, 0)).withColumn("processing_timestamp", F.lit(t(0, 1, 3)))
+def test_heartbeat_copies(sample):
+    final = C.deadline_bars(sample).where(F.col("window_end") == t(0, 1, 0)).withColumn("processing_timestamp", F.lit(t(0, 1, 3)))
     beats = C.heartbeat_bars(final, until=dt.datetime(2024, 1, 1, 0, 4, tzinfo=dt.timezone.utc)).orderBy("timestamp").collect()
     assert [(r.timestamp, r.is_copy, r.trades) for r in beats] == [
         (t(0, 1, 0), False, 5), (t(0, 2, 6), True, 5), (t(0, 3, 9), True, 5)]
 
 
-def test_feed_has_running_and_final_rows(g1):
-    feed = live_bar_feed(g1)
+def test_feed_has_running_and_final_rows(sample):
+    feed = live_bar_feed(sample)
     assert feed.where("is_final").count() == 5
     assert feed.where("not is_final").count() == 7
 
 
-def test_bar_aggregation_is_one_exchange_without_python(spark, g1):
-    plan = B.trade_bars(g1)._jdf.queryExecution().executedPlan().toString()
+def test_bar_aggregation_is_one_exchange_without_python(spark, sample):
+    plan = B.trade_bars(sample)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "Python" not in plan
 
 
