@@ -1,0 +1,194 @@
+"""Closing bars on the wall clock, as a live deployment does.
+
+A window's final bar is emitted ``grace`` after the window ends by the wall
+clock, whether or not more trades come; every idle window after a series'
+first bar gets a flat carried bar when its deadline passes; a trade for a
+window already emitted yields a late-only bar at once (or is dropped).
+
+One ``applyInPandasWithState`` group per series holds its open windows and its
+last emitted bar, and a processing-time timeout wakes it at the next deadline;
+Spark runs a batch for due timeouts even when no data arrives. The folding of
+trades into a window reuses the vectorised running measures, so only the
+series' new trades of a micro-batch are touched.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from barsmith.functions.columns import to_micros, window_end
+from barsmith.schemas import MEASURES
+from barsmith.streaming.stateful import _STATE_FIELDS, _fold
+
+_TIMES = {"last_buy_timestamp", "last_sell_timestamp"}
+_PRICES = {n for n, t in _STATE_FIELDS if isinstance(t, T.DoubleType) and n not in ("buy_volume", "sell_volume")}
+_FLAT_FROM = {
+    "open": "close", "high": "close", "low": "close",
+    "buy_open": "buy_close", "buy_high": "buy_close", "buy_low": "buy_close",
+    "sell_open": "sell_close", "sell_high": "sell_close", "sell_low": "sell_close",
+}
+STATE_SCHEMA = T.StructType([T.StructField("open", T.StringType()), T.StructField("last", T.StringType())])
+
+
+def _plain(v):
+    if v is None or (isinstance(v, float) and np.isnan(v)):
+        return None
+    if isinstance(v, pd.Timestamp):
+        return int(v.value // 1000)
+    if isinstance(v, (np.integer,)):
+        return int(v)
+    if isinstance(v, (np.floating,)):
+        return None if np.isnan(v) else float(v)
+    return v
+
+
+def _as_prev(m: dict | None) -> dict | None:
+    if m is None:
+        return None
+    out = dict(m)
+    for n in _TIMES:
+        if out.get(n) is not None:
+            out[n] = pd.Timestamp(out[n] * 1000, tz="UTC").tz_localize(None)
+    return out
+
+
+def _flat(bar: dict) -> dict:
+    out = dict(bar)
+    out.update({"trades": 0, "buys": 0, "sells": 0, "buy_volume": 0.0, "sell_volume": 0.0})
+    for n, src in _FLAT_FROM.items():
+        out[n] = bar[src]
+    return out
+
+
+def _published(m: dict) -> dict:
+    out = dict(m)
+    for n in _PRICES:
+        if out.get(n) is None:
+            out[n] = -1.0
+    return out
+
+
+def _schema(keys: Sequence[str]) -> T.StructType:
+    fields = [T.StructField(k, T.StringType()) for k in keys]
+    fields.append(T.StructField("window_end", T.LongType()))
+    for n, t in _STATE_FIELDS:
+        fields.append(T.StructField(n, T.LongType() if n in _TIMES else t))
+    fields += [T.StructField("kind", T.StringType()), T.StructField("processing_timestamp", T.LongType())]
+    return T.StructType(fields)
+
+
+def _processor(keys: Sequence[str], width_ms: int, grace_ms: int, late: str, max_idle_ms: int | None):
+    def func(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        now = state.getCurrentProcessingTimeMs()
+        if state.exists:
+            open_json, last_json = state.get
+            windows = {int(k): v for k, v in json.loads(open_json).items()}
+            last = json.loads(last_json) if last_json else None
+        else:
+            windows, last = {}, None
+        out = []
+
+        def emit(end_ms: int, bar: dict, kind: str):
+            out.append({**{k: key[i] for i, k in enumerate(keys)}, "window_end": end_ms, **_published(bar), "kind": kind, "processing_timestamp": now})
+
+        if not state.hasTimedOut:
+            pdf = pd.concat(list(batches), ignore_index=True)
+            # Times arrive as UTC microseconds, so the session time zone does not matter.
+            pdf["timestamp"] = pd.to_datetime(pdf["_ts_us"], unit="us")
+            pdf["arrival_ts"] = pd.to_datetime(pdf["_arrival_us"], unit="us")
+            pdf["_end"] = pdf["_end_us"] // 1000
+            for end_ms, rows in pdf.groupby("_end", sort=True):
+                end_ms = int(end_ms)
+                closed = last is not None and end_ms <= last["window_end"]
+                if closed:
+                    if late == "separate":
+                        emit(end_ms, {n: _plain(v) for n, v in _fold(rows, None).iloc[-1].items() if n in MEASURES}, "late")
+                    continue
+                prev = _as_prev(windows.get(end_ms))
+                folded = _fold(rows, prev).iloc[-1]
+                windows[end_ms] = {n: _plain(folded[n]) for n in MEASURES}
+        # Close every due window in order, carrying flat bars through idle ones.
+        for end_ms in sorted(windows):
+            if end_ms + grace_ms > now:
+                break
+            if last is not None:
+                e = last["window_end"] + width_ms
+                while e < end_ms:
+                    flat = _flat(last["bar"])
+                    emit(e, flat, "filled")
+                    last = {"window_end": e, "bar": flat}
+                    e += width_ms
+            bar = windows.pop(end_ms)
+            emit(end_ms, bar, "final")
+            last = {"window_end": end_ms, "bar": bar}
+        if last is not None:
+            e = last["window_end"] + width_ms
+            while e + grace_ms <= now and e not in windows:
+                flat = _flat(last["bar"])
+                emit(e, flat, "filled")
+                last = {"window_end": e, "bar": flat}
+                e += width_ms
+        if max_idle_ms is not None and not windows and last is not None and now - last["window_end"] > max_idle_ms:
+            state.remove()
+        else:
+            deadlines = [min(windows) + grace_ms] if windows else []
+            if last is not None:
+                deadlines.append(last["window_end"] + width_ms + grace_ms)
+            state.update((json.dumps({str(k): v for k, v in windows.items()}), json.dumps(last) if last else None))
+            if deadlines:
+                state.setTimeoutDuration(max(min(deadlines) - now, 1))
+        if out:
+            yield pd.DataFrame(out)[[*keys, "window_end", *MEASURES, "kind", "processing_timestamp"]]
+
+    return func
+
+
+def wall_clock_bars(
+    trades: DataFrame,
+    keys: Sequence[str] = ("symbol",),
+    width="1 minute",
+    grace="4 seconds",
+    late: str = "separate",
+    max_idle=None,
+) -> DataFrame:
+    """Final, carried and late-only bars of a live trade stream, closed on the
+    wall clock; ``kind`` tells them apart and ``processing_timestamp`` is the
+    emission time. ``max_idle`` forgets a series that has had no bar for that
+    long, which bounds the state of many rarely traded series."""
+    keys = list(keys)
+    if late not in ("separate", "drop"):
+        raise ValueError("late must be 'separate' or 'drop'")
+    t = trades.where(F.col("timestamp").isNotNull()).withColumn("window_end", window_end("timestamp", width))
+    cols = [
+        *keys,
+        F.unix_micros("window_end").alias("_end_us"),
+        "partition",
+        "offset",
+        "position",
+        F.unix_micros("arrival_ts").alias("_arrival_us"),
+        F.unix_micros("timestamp").alias("_ts_us"),
+        "side",
+        "size",
+        "price",
+    ]
+    func = _processor(
+        keys, to_micros(width) // 1000, to_micros(grace) // 1000, late, None if max_idle is None else to_micros(max_idle) // 1000
+    )
+    raw = t.select(*cols).groupBy(*keys).applyInPandasWithState(
+        func, _schema(keys), STATE_SCHEMA, "update", GroupStateTimeout.ProcessingTimeTimeout
+    )
+    return raw.select(
+        *keys,
+        F.timestamp_millis("window_end").alias("window_end"),
+        *[F.timestamp_micros(F.col(n)).alias(n) if n in _TIMES else F.col(n) for n in MEASURES],
+        "kind",
+        F.timestamp_millis("processing_timestamp").alias("processing_timestamp"),
+    )
