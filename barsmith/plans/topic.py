@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,9 +33,14 @@ def decode_and_quarantine(spark: SparkSession, data_dir: str, out_dir: str) -> t
     """Decode the topic dump once, writing trades to ``out_dir/trades`` and
     rejected records to ``out_dir/quarantine``; returns both tables as read
     back, so later steps start from the written tables."""
-    d = decoded(spark, data_dir)
-    write_quarantine(T.rejected_records(d), f"{out_dir}/quarantine")
-    write_trades(T.decoded_trades(d), f"{out_dir}/trades")
+    # Both outputs come from one parse and one shuffle; the decoded records
+    # are kept (spilling to disk) only between the two writes.
+    d = decoded(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_quarantine(T.rejected_records(d), f"{out_dir}/quarantine")
+        write_trades(T.decoded_trades(d), f"{out_dir}/trades")
+    finally:
+        d.unpersist()
     return (
         spark.read.parquet(f"{out_dir}/trades"),
         spark.read.parquet(f"{out_dir}/quarantine"),
