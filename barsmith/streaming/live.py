@@ -80,6 +80,10 @@ class LiveBarJob:
         # for the three writes below. A micro-batch is bounded by the source's
         # per-trigger limit.
         batch = batch.persist()
+        if batch.isEmpty():
+            # A batch run only to advance the watermark carries no records.
+            batch.unpersist()
+            return
         decoded = decode_records(batch).persist()
         try:
             rejected_records(decoded).write.mode("overwrite").parquet(self._path("quarantine", batch_id))
