@@ -58,6 +58,7 @@ class LiveBarJob:
         deliver: bool = False,
         jdbc_sink=None,
         store_path: str | None = None,
+        compact_every: int | None = None,
     ):
         if late not in ("separate", "drop"):
             raise ValueError("late must be 'separate' or 'drop'")
@@ -69,6 +70,7 @@ class LiveBarJob:
         self.deliver = deliver
         self.jdbc_sink = jdbc_sink
         self.store_path = store_path
+        self.compact_every = compact_every
 
     def _path(self, name: str, batch_id: int) -> str:
         return f"{self.out}/{name}/batch_id={int(batch_id)}"
@@ -103,6 +105,8 @@ class LiveBarJob:
             self._deliver(spark, labelled, batch_id)
         if self.store_path:
             self._merge_store(spark, labelled, batch_id)
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            compact_states(spark, self.out, self.keys, batch_id)
 
     def _merge_store(self, spark: SparkSession, labelled: DataFrame, batch_id: int) -> None:
         """Merge the bars this batch may have changed into the bar table, by
@@ -143,7 +147,7 @@ class LiveBarJob:
         g = [*self.keys, "window_end"]
         before = self._clock_before(spark, batch_id)
         now = spark.read.parquet(self._path("clock", batch_id)).collect()[0][0]
-        log = spark.read.parquet(f"{self.out}/states")
+        log = logged_states(spark, self.out, batch_id)
         timely = log.where(~F.col("is_late"))
         deadline = plus("window_end", self.grace)
         closing = timely.where(deadline <= F.lit(now))
@@ -158,7 +162,8 @@ class LiveBarJob:
         if self.jdbc_sink is not None and self.keys == ["symbol"]:
             self.jdbc_sink.write(final.select(*STORE_COLUMNS), batch_id)
 
-        earlier = log.where(F.col("batch_id") < batch_id).join(labelled.select(*g).distinct(), g, "left_semi")
+        earlier = logged_states(spark, self.out, batch_id - 1).where(F.col("batch_id") < batch_id)
+        earlier = earlier.join(labelled.select(*g).distinct(), g, "left_semi")
         seed = earlier.groupBy(*g).agg(*merge_aggregates()).select(*g, state_struct().alias("_seed"))
         running = running_states(labelled.select(*g, "seq", "timestamp", "side", "size", "price"), self.keys, self.width, "seq", labelled=True)
         running = running.select(*g, "seq", state_struct().alias("_cur")).join(seed, g, "left")
@@ -167,8 +172,49 @@ class LiveBarJob:
         bar_feed_records(feed, self.keys, self.grace).write.mode("overwrite").parquet(self._path("feed", batch_id))
 
 
-def logged_states(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out.rstrip('/')}/states")
+def _latest_compaction(spark: SparkSession, out: str, up_to_batch: int | None) -> int | None:
+    """Batch id covered by the newest complete compaction (at most ``up_to_batch``)."""
+    jvm = spark._jvm
+    root = jvm.org.apache.hadoop.fs.Path(f"{out.rstrip('/')}/compacted")
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    best = None
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if not name.startswith("upto="):
+            continue
+        n = int(name.split("=", 1)[1])
+        done = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+        if done and (up_to_batch is None or n <= up_to_batch) and (best is None or n > best):
+            best = n
+    return best
+
+
+def logged_states(spark: SparkSession, out: str, up_to_batch: int | None = None) -> DataFrame:
+    """All logged partial states (up to a batch): the newest compaction of
+    on-time states, plus the batch folders after it, plus every late state."""
+    out = out.rstrip("/")
+    states = spark.read.parquet(f"{out}/states")
+    if up_to_batch is not None:
+        states = states.where(F.col("batch_id") <= up_to_batch)
+    upto = _latest_compaction(spark, out, up_to_batch)
+    if upto is None:
+        return states
+    compacted = spark.read.parquet(f"{out}/compacted/upto={upto}").withColumn("batch_id", F.lit(upto))
+    recent = states.where(F.col("is_late") | (F.col("batch_id") > upto))
+    return recent.unionByName(compacted.select(*recent.columns))
+
+
+def compact_states(spark: SparkSession, out: str, keys: Sequence[str], up_to_batch: int) -> None:
+    """Merge the on-time states of all batches up to ``up_to_batch`` into one
+    table, so that later reads touch one state per window instead of one per
+    window and batch. Rewriting the same compaction is harmless; late states
+    stay per batch, since late-only bars may be grouped by batch."""
+    g = [*keys, "window_end"]
+    timely = logged_states(spark, out, up_to_batch).where(~F.col("is_late"))
+    merged = timely.groupBy(*g).agg(*merge_aggregates()).withColumn("is_late", F.lit(False))
+    merged.write.mode("overwrite").parquet(f"{out.rstrip('/')}/compacted/upto={int(up_to_batch)}")
 
 
 def stream_clock(spark: SparkSession, out: str, up_to_batch: int | None = None):
@@ -202,9 +248,7 @@ def final_bars(
     deadline the clock has passed."""
     keys = list(keys)
     g = [*keys, "window_end"]
-    states = logged_states(spark, out).where(~F.col("is_late"))
-    if up_to_batch is not None:
-        states = states.where(F.col("batch_id") <= up_to_batch)
+    states = logged_states(spark, out, up_to_batch).where(~F.col("is_late"))
     bars = states.groupBy(*g).agg(*merge_aggregates()).select(*g, *measure_columns())
     clock = stream_clock(spark, out, up_to_batch)
     until = F.timestamp_micros(F.unix_micros(F.lit(clock)) - F.lit(to_micros(grace)))
@@ -244,13 +288,15 @@ def run_live_job(
     trigger: dict | None = None,
     redelivery_horizon: str = "1 hour",
     store_path: str | None = None,
+    compact_every: int | None = None,
 ):
     """Start the live job on a stream of topic records; returns the query.
     With ``store_path``, every micro-batch merges its bars into that
-    day-partitioned bar table."""
+    day-partitioned bar table; with ``compact_every``, every that many
+    batches the on-time states logged so far are merged into one table."""
     from barsmith.streaming.sources import without_redeliveries
 
-    handler = LiveBarJob(out, keys, width, grace, late, deliver, jdbc_sink, store_path)
+    handler = LiveBarJob(out, keys, width, grace, late, deliver, jdbc_sink, store_path, compact_every)
     writer = without_redeliveries(records, redelivery_horizon).writeStream.foreachBatch(handler).option(
         "checkpointLocation", checkpoint
     )
