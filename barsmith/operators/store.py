@@ -68,13 +68,14 @@ def upsert_store(store: DataFrame, new_bars: DataFrame) -> DataFrame:
 
 def reconcile(store: DataFrame, recomputed: DataFrame, first_end, last_end) -> DataFrame:
     """Compare stored and recomputed bars with window ends in
-    ``[first_end, last_end]``, one row per key in either, in one shuffle.
+    ``[first_end, last_end]`` (time-zone-aware datetimes or timestamp
+    Columns), one row per key in either, in one shuffle.
 
     ``status`` is ``missing`` (nothing stored), ``extra`` (nothing
     recomputed), ``equal`` (a stored row matches the recomputed one in all 19
     measures, nulls equal) or ``differ``.
     """
-    in_period = F.col("timestamp").between(F.lit(first_end).cast("timestamp"), F.lit(last_end).cast("timestamp"))
+    in_period = F.col("timestamp").between(F.lit(first_end), F.lit(last_end))
     m = F.struct(*[F.col(n) for n in MEASURES])
     stored = (
         store.where(in_period)
