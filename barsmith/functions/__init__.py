@@ -1,0 +1 @@
+"""Column expressions: window ends, bar measures as aggregates and their merge, rendering."""

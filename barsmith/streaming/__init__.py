@@ -1,0 +1 @@
+"""Streams: sources, the live job, wall-clock closing, event-time windows, stateful running bars and heartbeats."""
