@@ -17,6 +17,9 @@ Folders under ``out``:
 * ``final/batch_id=N``, ``text/batch_id=N``, ``feed/batch_id=N``: bars that
   closed during the batch, their text lines and the topic records of the
   running and final bars, when delivery is on.
+
+A batch folder is the only thing the job ever replaces: the same batch id,
+written again when Spark replays that batch.
 """
 
 from __future__ import annotations
