@@ -121,13 +121,15 @@ def _running_func(keys: Sequence[str]):
 
 
 def stream_running_bars(trades: DataFrame, keys: Sequence[str] = ("symbol",), width="1 minute", watermark="10 minutes") -> DataFrame:
-    """After every trade, its series' bar of the window so far. State per
-    (series, window) is kept until the trade-time watermark passes the window
-    end by 10 minutes. Prices of a side without trades stay null until
-    published."""
+    """After every trade, its series' bar of the window so far, each topic
+    record counted once. State per (series, window) is kept until the
+    trade-time watermark passes the window end by 10 minutes. Prices of a side
+    without trades stay null until published."""
     keys = list(keys)
     t = trades.where(F.col("timestamp").isNotNull()).withColumn("window_end", window_end("timestamp", width))
-    t = t.withWatermark("timestamp", watermark)
+    # A redelivered record repeats (partition, offset, position); within the
+    # watermark it is counted once.
+    t = t.withWatermark("timestamp", watermark).dropDuplicatesWithinWatermark(["partition", "offset", "position"])
     cols = [*keys, "window_end", "partition", "offset", "position", "arrival_ts", "timestamp", "side", "size", "price"]
     return t.select(*cols).groupBy(*keys, "window_end").applyInPandasWithState(
         _running_func(keys), _running_schema(keys), RUNNING_STATE, "append", GroupStateTimeout.EventTimeTimeout
