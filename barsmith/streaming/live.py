@@ -48,7 +48,8 @@ class LiveBarJob:
     ``keys`` are the series columns (``()`` merges all instruments), ``width``
     the window, ``grace`` the closing delay after the window end, and ``late``
     the late policy: ``"separate"`` keeps late trades as late-only bars,
-    ``"drop"`` ignores them.
+    ``"drop"`` ignores them, ``"revise"`` folds late trades that arrive before
+    window end plus ``retention`` into the window's bar.
     """
 
     def __init__(
@@ -62,9 +63,10 @@ class LiveBarJob:
         jdbc_sink=None,
         store_path: str | None = None,
         compact_every: int | None = None,
+        retention="5 minutes",
     ):
-        if late not in ("separate", "drop"):
-            raise ValueError("late must be 'separate' or 'drop'")
+        if late not in ("separate", "drop", "revise"):
+            raise ValueError("late must be 'separate', 'drop' or 'revise'")
         self.out = out.rstrip("/")
         self.keys = list(keys)
         self.width = width
@@ -74,6 +76,7 @@ class LiveBarJob:
         self.jdbc_sink = jdbc_sink
         self.store_path = store_path
         self.compact_every = compact_every
+        self.retention = retention
 
     def _path(self, name: str, batch_id: int) -> str:
         return f"{self.out}/{name}/batch_id={int(batch_id)}"
@@ -100,7 +103,13 @@ class LiveBarJob:
         trades = spark.read.parquet(self._path("trades", batch_id))
         labelled = trades.where(F.col("timestamp").isNotNull()).withColumn("window_end", window_end("timestamp", self.width))
         is_late = F.col("arrival_ts") >= plus("window_end", self.grace)
-        states = labelled.withColumn("is_late", is_late).groupBy(*self.keys, "window_end", "is_late").agg(*state_aggregates("seq"))
+        kept = ~is_late | (F.col("arrival_ts") < plus("window_end", self.retention))
+        states = (
+            labelled.withColumn("is_late", is_late)
+            .withColumn("kept", kept)
+            .groupBy(*self.keys, "window_end", "is_late", "kept")
+            .agg(*state_aggregates("seq"))
+        )
         if self.late == "drop":
             states = states.where(~F.col("is_late"))
         states.write.mode("overwrite").parquet(self._path("states", batch_id))
@@ -130,7 +139,8 @@ class LiveBarJob:
         starts = [x for x in (touched,) if x is not None]
         if before is not None:
             starts.append(before - _timedelta(self.grace) - _timedelta(self.width))
-        bars = final_bars(spark, self.out, self.keys, self.width, self.grace, up_to_batch=batch_id)
+        policy = "revise" if self.late == "revise" else "separate"
+        bars = final_bars(spark, self.out, self.keys, self.width, self.grace, up_to_batch=batch_id, late=policy)
         if starts:
             bars = bars.where(F.col("window_end") >= F.lit(min(starts)))
         merge_bar_table(spark, self.store_path, bars.select(*STORE_COLUMNS), self._path("store_staging", batch_id))
@@ -216,7 +226,7 @@ def compact_states(spark: SparkSession, out: str, keys: Sequence[str], up_to_bat
     stay per batch, since late-only bars may be grouped by batch."""
     g = [*keys, "window_end"]
     timely = logged_states(spark, out, up_to_batch).where(~F.col("is_late"))
-    merged = timely.groupBy(*g).agg(*merge_aggregates()).withColumn("is_late", F.lit(False))
+    merged = timely.groupBy(*g).agg(*merge_aggregates()).withColumn("is_late", F.lit(False)).withColumn("kept", F.lit(True))
     merged.write.mode("overwrite").parquet(f"{out.rstrip('/')}/compacted/upto={int(up_to_batch)}")
 
 
@@ -244,14 +254,17 @@ def final_bars(
     width="1 minute",
     grace="4 seconds",
     up_to_batch: int | None = None,
+    late: str = "separate",
 ) -> DataFrame:
     """The job's final bars: per series, one bar per window with on-time
     trades (merged over all batches, or those up to ``up_to_batch``), and
     after the series' first bar a flat carried bar for every idle window whose
-    deadline the clock has passed."""
+    deadline the clock has passed. With ``late="revise"`` a window's bar also
+    holds its late trades within the retention (its last revision)."""
     keys = list(keys)
     g = [*keys, "window_end"]
-    states = logged_states(spark, out, up_to_batch).where(~F.col("is_late"))
+    logged = logged_states(spark, out, up_to_batch)
+    states = logged.where(F.col("kept")) if late == "revise" else logged.where(~F.col("is_late"))
     bars = states.groupBy(*g).agg(*merge_aggregates()).select(*g, *measure_columns())
     clock = stream_clock(spark, out, up_to_batch)
     until = F.timestamp_micros(F.unix_micros(F.lit(clock)) - F.lit(to_micros(grace)))
@@ -292,6 +305,7 @@ def run_live_job(
     redelivery_horizon: str = "1 hour",
     store_path: str | None = None,
     compact_every: int | None = None,
+    retention="5 minutes",
 ):
     """Start the live job on a stream of topic records; returns the query.
     With ``store_path``, every micro-batch merges its bars into that
@@ -299,7 +313,7 @@ def run_live_job(
     batches the on-time states logged so far are merged into one table."""
     from barsmith.streaming.sources import without_redeliveries
 
-    handler = LiveBarJob(out, keys, width, grace, late, deliver, jdbc_sink, store_path, compact_every)
+    handler = LiveBarJob(out, keys, width, grace, late, deliver, jdbc_sink, store_path, compact_every, retention)
     writer = without_redeliveries(records, redelivery_horizon).writeStream.foreachBatch(handler).option(
         "checkpointLocation", checkpoint
     )
