@@ -4,8 +4,8 @@ bars and heartbeats.
 The live job closes a window ``grace`` after it ends by the wall clock. On a
 table the arrival time of each trade stands for that clock: a trade is on time
 when ``arrival_ts < window_end + grace``. On time or late is a property of the
-row, so every operator here is a filter and a grouped aggregation, with no
-state beyond the aggregation's own.
+row, so closing needs no state: every operator here is a filter followed by
+grouped aggregations or ordered windows over bars.
 """
 
 from __future__ import annotations
