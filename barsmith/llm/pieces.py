@@ -8,9 +8,21 @@ and equal pieces need to be encoded only once per batch.
 
 from __future__ import annotations
 
+import json
 import re
 
-GLUED = re.compile(r"\s \s|\s \Z")
+
+
+def glued(added_tokens: list[str]) -> re.Pattern:
+    """Finds what keeps a text from being cut: a space between white space, or
+    one of the tokenizer's added tokens, which it looks for first."""
+    return re.compile("|".join([r"\s \s", r"\s \Z", *map(re.escape, added_tokens)]))
+
+
+def added_tokens(tokenizer_file: str) -> dict[str, int]:
+    """The added tokens of a ``tokenizers`` file with their ids."""
+    with open(tokenizer_file, encoding="utf-8") as f:
+        return {t["content"]: t["id"] for t in json.load(f)["added_tokens"]}
 
 
 class Numbering(dict):
@@ -21,22 +33,23 @@ class Numbering(dict):
         return n
 
 
-def cut(text: str) -> list[str]:
-    """Pieces that encode independently; joined they are the text."""
-    if GLUED.search(text):
+def cut(text: str, whole: re.Pattern) -> list[str]:
+    """Pieces that encode independently; joined they are the text. A text in
+    which ``whole`` is found is one piece."""
+    if whole.search(text):
         return [text]
     first, *rest = text.split(" ")
     return [first, *[" " + piece for piece in rest]]
 
 
-def encode_pieces(texts: list[str | None], encode) -> list[bytes]:
+def encode_pieces(texts: list[str | None], encode, whole: re.Pattern) -> list[bytes]:
     """The ids of each text as little-endian unsigned 32-bit integers.
 
     ``encode`` takes a list of distinct pieces and returns the bytes of each.
     A null text encodes like an empty one.
     """
     numbers = Numbering()
-    cuts = [list(map(numbers.__getitem__, cut(text or ""))) for text in texts]
+    cuts = [list(map(numbers.__getitem__, cut(text or "", whole))) for text in texts]
     found = encode(list(numbers))
     return [b"".join(map(found.__getitem__, c)) for c in cuts]
 

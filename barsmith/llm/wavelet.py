@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.llm.common import arrow_schema, map_batches, read_table
-from barsmith.llm.pieces import encode_pieces
+from barsmith.llm.pieces import added_tokens, encode_pieces, glued
 from barsmith.plans.common import fresh_dir
 
 RANK_BITS = 512
@@ -148,11 +148,12 @@ def encoded_documents(docs: DataFrame, tokenizer_file: str, end_id: int) -> Data
     """``(doc_id, n_tokens, ids)``: the compressed ids of every whole text,
     each followed by ``end_id``. ``tokenizer_file`` must exist on every machine."""
     encode = library_encoder(tokenizer_file)
+    whole = glued(list(added_tokens(tokenizer_file)))
     end = np.array([end_id], "<u4").tobytes()
 
     def step(rows: dict[str, list]) -> dict[str, list]:
         pack = zstandard.ZstdCompressor(level=1).compress
-        ids = [x + end for x in encode_pieces(rows["text"], encode)]
+        ids = [x + end for x in encode_pieces(rows["text"], encode, whole)]
         return {"doc_id": rows["doc_id"], "n_tokens": [len(x) // 4 for x in ids], "ids": [pack(x) for x in ids]}
 
     return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), step, "doc_id long, n_tokens long, ids binary")

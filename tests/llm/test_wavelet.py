@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from barsmith.llm import wavelet
-from barsmith.llm.pieces import cut, encode_pieces
+from barsmith.llm.pieces import added_tokens, cut, encode_pieces, glued
 from barsmith.llm.wavelet import WaveletMatrix, library_encoder, read_token_shards, write_token_shards
 
 
@@ -42,12 +42,17 @@ def test_matrix_against_a_list(values, wanted):
 @given(st.text(alphabet=st.sampled_from(" \n\t  \x1c'sab1é漢!<|>"), max_size=40))
 @settings(max_examples=300, deadline=None)
 def test_pieces_encode_like_whole_texts(library, encoder, text):
-    assert "".join(cut(text)) == text
+    whole_texts = glued(["<|endoftext|>"])
+    assert "".join(cut(text, whole_texts)) == text
     whole = library.encode(text, add_special_tokens=False).ids
-    (ids,) = encode_pieces([text], encoder)
+    (ids,) = encode_pieces([text], encoder, whole_texts)
     assert list(struct.unpack(f"<{len(ids) // 4}I", ids)) == whole
 
 
+def test_added_tokens(byte_bpe):
+    assert added_tokens(byte_bpe) == {"<|endoftext|>": 50256}
+
+
 def expected_rows(rows, byte_bpe):
     tokenizer = Tokenizer.from_file(byte_bpe)
     out, start = [], 0
