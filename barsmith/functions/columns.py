@@ -83,8 +83,11 @@ def micros_between(later, earlier) -> Column:
 
 
 def utc_wall_time(ts) -> Column:
-    """The UTC wall-clock time of an instant, as ``timestamp_ntz``."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), col_of(ts).cast("timestamp_ntz"))
+    """The UTC wall-clock time of an instant, as ``timestamp_ntz``. Counted from
+    the epoch, so an hour that the session's zone repeats stays unambiguous."""
+    seconds = F.unix_micros(col_of(ts)).cast("decimal(20,0)") / F.lit(1_000_000).cast("decimal(7,0)")
+    since = F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
+    return F.lit("1970-01-01").cast("timestamp_ntz") + since
 
 
 def cut_to_millis(ts) -> Column:

@@ -62,7 +62,9 @@ def upsert_store(store: DataFrame, new_bars: DataFrame) -> DataFrame:
     rows included, by the new bar, once. Other rows stay as they are.
     Merging the same bars again gives the same table."""
     fresh = new_bars.select(*STORE_COLUMNS).dropDuplicates(STORE_KEY)
-    kept = store.select(*STORE_COLUMNS).join(fresh.select(*STORE_KEY), STORE_KEY, "left_anti")
+    stored = store.select(*STORE_COLUMNS)
+    replaced = fresh.select(*[F.col(k).alias(f"new_{k}") for k in STORE_KEY])
+    kept = stored.join(replaced, [F.col(k).eqNullSafe(F.col(f"new_{k}")) for k in STORE_KEY], "left_anti")
     return kept.unionByName(fresh)
 
 

@@ -17,10 +17,10 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from barsmith.functions.columns import cut_to_millis
 from barsmith.schemas import (
-    CORRUPT_COLUMN,
     MESSAGE_FIELDS,
     NUMERIC_TRADE_FIELDS,
     RAW_MESSAGE_SCHEMA,
@@ -28,10 +28,8 @@ from barsmith.schemas import (
     TRADE_FIELDS,
 )
 
-# Layout of seq below the arrival millisecond: 3 bits of micro-batch number
-# (0 for a table), then the trade's rank among the trades of that millisecond.
-SEQ_BATCH_BITS = 3
-SEQ_RANK_BITS = 18
+# Below the arrival millisecond, seq holds the trade's rank within it.
+SEQ_RANK_BITS = 21
 _MAX_EPOCH_MILLIS = 100_000_000_000_000
 
 
@@ -54,18 +52,31 @@ def read_topic_kafka(spark: SparkSession, bootstrap_servers: str, topic: str, **
     return reader.load().select(*[f.name for f in RECORD_SCHEMA.fields])
 
 
+# A JSON number, quoted or not; a calendar date with an optional time and zone.
+_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_DATE = r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
+_TIME = r"[T ][0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?"
+_ZONE = r"(Z|[+-][0-9]{2}:?[0-9]{2})"
+
+
 def parse_timestamp(text: Column) -> Column:
-    """ISO-8601 text or epoch milliseconds to a timestamp; null when neither."""
+    """ISO-8601 text with a date, or epoch milliseconds, to a timestamp; null
+    when neither. A time without a zone is UTC."""
     digits = F.regexp_like(text, F.lit(r"^-?[0-9]+$"))
     millis = text.try_cast("long")
     from_millis = F.when(
         millis.between(-_MAX_EPOCH_MILLIS, _MAX_EPOCH_MILLIS), F.timestamp_millis(millis)
     )
-    return F.when(digits, from_millis).otherwise(text.try_cast("timestamp"))
+    zoned = (
+        F.when(F.regexp_like(text, F.lit(f"^{_DATE}{_TIME}{_ZONE}$")), text)
+        .when(F.regexp_like(text, F.lit(f"^{_DATE}{_TIME}$")), F.concat(text, F.lit("Z")))
+        .when(F.regexp_like(text, F.lit(f"^{_DATE}$")), F.concat(text, F.lit("T00:00:00Z")))
+    )
+    return F.when(digits, from_millis).otherwise(zoned.try_cast("timestamp"))
 
 
 def _bad_number(text: Column) -> Column:
-    return text.isNotNull() & text.try_cast("double").isNull()
+    return text.isNotNull() & ~F.regexp_like(text, F.lit(_NUMBER))
 
 
 def _reason() -> Column:
@@ -74,7 +85,7 @@ def _reason() -> Column:
     data = msg["data"]
     reason = (
         F.when(F.col("value").isNull(), F.lit("null payload"))
-        .when(msg.isNull() | msg[CORRUPT_COLUMN].isNotNull(), F.lit("not a JSON object"))
+        .when(msg.isNull(), F.lit("not a JSON object"))
         .when(data.isNull(), F.lit("no data array"))
         .when(F.exists(data, lambda t: t.isNull()), F.lit("null trade"))
         .when(F.exists(data, lambda t: t["timestamp"].isNull()), F.lit("trade without timestamp"))
@@ -126,12 +137,17 @@ def parse_records(records: DataFrame, strict: bool = False) -> DataFrame:
     accepted record); row by row, so it also runs on a stream. ``strict``
     also refuses fields outside the published names."""
     payload = F.make_valid_utf8(F.col("value").cast("string"))
-    parsed = F.from_json("_payload", RAW_MESSAGE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN})
+    # As the only element of an array, a payload with anything after its object
+    # is malformed; on its own, the parser would stop at the object's end.
+    listed = F.concat(F.lit("["), F.col("_payload"), F.lit("]"))
+    elements = F.from_json(listed, ArrayType(RAW_MESSAGE_SCHEMA), {"allowSingleQuotes": "false"})
     # The parse sits in a one-row generator so that filters on the checks
     # above it cannot be rewritten to repeat the parse once per check.
     out = (
         records.withColumn("_payload", payload)
-        .select("*", F.inline(F.array(F.struct(parsed.alias("_msg")))))
+        .select("*", F.inline(F.array(F.struct(elements.alias("_elements")))))
+        .withColumn("_msg", F.when(F.size("_elements") == 1, F.get("_elements", 0)))
+        .drop("_elements")
         .withColumn("reason", _reason())
     )
     if strict:
@@ -183,7 +199,7 @@ def _whole(text: Column) -> Column:
     return F.coalesce(text.try_cast("long"), text.try_cast("double").try_cast("long"))
 
 
-def decoded_trades(decoded: DataFrame, batch_id: int = 0) -> DataFrame:
+def decoded_trades(decoded: DataFrame) -> DataFrame:
     """One typed row per trade of each accepted message.
 
     ``seq`` orders trades by (record time, partition, offset, position): the
@@ -192,9 +208,6 @@ def decoded_trades(decoded: DataFrame, batch_id: int = 0) -> DataFrame:
     of trade counts over the records of one millisecond, in the same window
     partitioning that removed redelivered copies, so no extra shuffle is
     needed and the numbering does not depend on how the input is split.
-    On a stream each micro-batch numbers its own records; ``batch_id`` fills
-    the bits between, so numbers stay unique when one millisecond's records
-    are split across micro-batches.
     """
     w = Window.partitionBy("_arrival_ms").orderBy("timestamp", "partition", "offset")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
@@ -211,16 +224,16 @@ def decoded_trades(decoded: DataFrame, batch_id: int = 0) -> DataFrame:
     )
     rank = F.col("_base") + F.col("position")
     limit = 1 << SEQ_RANK_BITS
-    high = F.shiftleft(F.col("_arrival_ms"), SEQ_BATCH_BITS + SEQ_RANK_BITS) + F.lit(
-        (batch_id % (1 << SEQ_BATCH_BITS)) << SEQ_RANK_BITS
-    )
+    high = F.shiftleft(F.col("_arrival_ms"), SEQ_RANK_BITS)
     seq = F.when(rank < F.lit(limit), high + rank).otherwise(F.raise_error(F.lit(f"more than {limit} trades arrived within one millisecond")).cast("long"))
+    position = F.col("position").cast("int").alias("position")
+    return t.select("partition", "offset", position, seq.cast("long").alias("seq"), *_trade_columns())
+
+
+def _trade_columns() -> list[Column]:
+    """The typed columns of the exploded trade ``_t`` of a record."""
     tr = F.col("_t")
-    return t.select(
-        "partition",
-        "offset",
-        F.col("position").cast("int").alias("position"),
-        seq.cast("long").alias("seq"),
+    return [
         F.col("timestamp").alias("arrival_ts"),
         cut_to_millis(parse_timestamp(tr["timestamp"])).alias("timestamp"),
         tr["symbol"].alias("symbol"),
@@ -233,7 +246,15 @@ def decoded_trades(decoded: DataFrame, batch_id: int = 0) -> DataFrame:
         _number(tr["homeNotional"]).alias("homeNotional"),
         _number(tr["foreignNotional"]).alias("foreignNotional"),
         tr["trdType"].alias("trdType"),
-    )
+    ]
+
+
+def numbered_trades(trades: DataFrame) -> DataFrame:
+    """``trades`` with ``seq`` as :func:`decoded_trades` numbers them, whatever
+    batches they were decoded in."""
+    ms = F.unix_millis("arrival_ts")
+    rank = F.row_number().over(Window.partitionBy(ms).orderBy("arrival_ts", "partition", "offset", "position")) - 1
+    return trades.withColumn("seq", F.shiftleft(ms, SEQ_RANK_BITS) + rank)
 
 
 def decimal_lit(n: int) -> Column:
@@ -265,19 +286,8 @@ def exploded_trades(parsed: DataFrame) -> DataFrame:
     t = parsed.where(F.col("reason").isNull()).select(
         "partition", "offset", "timestamp", F.posexplode("_msg.data").alias("position", "_t")
     )
-    tr = F.col("_t")
-    return t.select(
-        "partition",
-        "offset",
-        F.col("position").cast("int").alias("position"),
-        arrival_order().alias("arrival_order"),
-        F.col("timestamp").alias("arrival_ts"),
-        cut_to_millis(parse_timestamp(tr["timestamp"])).alias("timestamp"),
-        tr["symbol"].alias("symbol"),
-        tr["side"].alias("side"),
-        F.coalesce(_number(tr["size"]), F.lit(0.0)).alias("size"),
-        F.coalesce(_number(tr["price"]), F.lit(0.0)).alias("price"),
-    )
+    position = F.col("position").cast("int").alias("position")
+    return t.select("partition", "offset", position, arrival_order().alias("arrival_order"), *_trade_columns())
 
 
 def strict_check(decoded_strict: DataFrame) -> DataFrame:

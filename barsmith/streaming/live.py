@@ -39,7 +39,7 @@ from barsmith.operators.gaps import fill_gaps
 from barsmith.operators.running import running_states
 from barsmith.schemas import MEASURES, STORE_COLUMNS
 from barsmith.sinks.kafka import bar_feed_records
-from barsmith.sources.topic import decode_records, decoded_trades, rejected_records
+from barsmith.sources.topic import decode_records, exploded_trades, numbered_trades, rejected_records
 
 
 class LiveBarJob:
@@ -67,6 +67,8 @@ class LiveBarJob:
     ):
         if late not in ("separate", "drop", "revise"):
             raise ValueError("late must be 'separate', 'drop' or 'revise'")
+        if jdbc_sink is not None and list(keys) != ["symbol"]:
+            raise ValueError("the relational table is keyed by symbol")
         self.out = out.rstrip("/")
         self.keys = list(keys)
         self.width = width
@@ -83,19 +85,18 @@ class LiveBarJob:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        # Every action on the micro-batch would run its plan again, the
-        # redelivery filter included, so the batch and its decoding are kept
-        # for the three writes below. A micro-batch is bounded by the source's
-        # per-trigger limit.
+        # Every action on the micro-batch would run its plan again, so the
+        # batch and its decoding are kept for the three writes below. A
+        # micro-batch is bounded by the source's per-trigger limit.
         batch = batch.persist()
         if batch.isEmpty():
             # A batch run only to advance the watermark carries no records.
             batch.unpersist()
             return
-        decoded = decode_records(batch).persist()
+        decoded = decode_records(self._unseen(batch, batch_id)).persist()
         try:
             rejected_records(decoded).write.mode("overwrite").parquet(self._path("quarantine", batch_id))
-            decoded_trades(decoded, batch_id).write.mode("overwrite").parquet(self._path("trades", batch_id))
+            exploded_trades(decoded).write.mode("overwrite").parquet(self._path("trades", batch_id))
             batch.agg(F.max("timestamp").alias("clock")).write.mode("overwrite").parquet(self._path("clock", batch_id))
         finally:
             decoded.unpersist()
@@ -108,7 +109,7 @@ class LiveBarJob:
             labelled.withColumn("is_late", is_late)
             .withColumn("kept", kept)
             .groupBy(*self.keys, "window_end", "is_late", "kept")
-            .agg(*state_aggregates("seq"))
+            .agg(*state_aggregates("arrival_order"))
         )
         if self.late == "drop":
             states = states.where(~F.col("is_late"))
@@ -120,6 +121,18 @@ class LiveBarJob:
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             compact_states(spark, self.out, self.keys, batch_id)
 
+    def _unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The records that no earlier batch wrote as trades or rejects, in
+        whatever order files and partitions arrive. Of the earlier batches,
+        only offsets within this batch's range are read."""
+        spark, key = batch.sparkSession, ["partition", "offset"]
+        low, high = batch.agg(F.min("offset"), F.max("offset")).first()
+        for name in ("trades", "quarantine"):
+            if _exists(spark, f"{self.out}/{name}"):
+                written = spark.read.parquet(f"{self.out}/{name}").where(F.col("batch_id") < batch_id)
+                batch = batch.join(written.where(F.col("offset").between(low, high)).select(*key).distinct(), key, "left_anti")
+        return batch
+
     def _merge_store(self, spark: SparkSession, labelled: DataFrame, batch_id: int) -> None:
         """Merge the bars this batch may have changed into the bar table, by
         symbol and window end, once per batch id.
@@ -172,14 +185,16 @@ class LiveBarJob:
         final.write.mode("overwrite").parquet(self._path("final", batch_id))
         final = spark.read.parquet(self._path("final", batch_id))
         final.select(bar_text().alias("value")).write.mode("overwrite").text(self._path("text", batch_id))
-        if self.jdbc_sink is not None and self.keys == ["symbol"]:
+        if self.jdbc_sink is not None:
             self.jdbc_sink.write(final.select(*STORE_COLUMNS), batch_id)
 
         earlier = logged_states(spark, self.out, batch_id - 1).where(F.col("batch_id") < batch_id)
-        earlier = earlier.join(labelled.select(*g).distinct(), g, "left_semi")
-        seed = earlier.groupBy(*g).agg(*merge_aggregates()).select(*g, state_struct().alias("_seed"))
-        running = running_states(labelled.select(*g, "seq", "timestamp", "side", "size", "price"), self.keys, self.width, "seq", labelled=True)
-        running = running.select(*g, "seq", state_struct().alias("_cur")).join(seed, g, "left")
+        here = labelled.select(*[F.col(c).alias(f"_of_{c}") for c in g]).distinct()
+        same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in g]
+        seed = earlier.join(here, same, "left_semi").groupBy(*g).agg(*merge_aggregates())
+        seed = seed.select(*[F.col(c).alias(f"_of_{c}") for c in g], state_struct().alias("_seed"))
+        running = running_states(labelled.select(*g, "arrival_order", "timestamp", "side", "size", "price"), self.keys, self.width, "arrival_order", labelled=True)
+        running = running.select(*g, state_struct().alias("_cur")).join(seed, same, "left")
         running = running.select(*g, *combine_states("_seed", "_cur")).select(*g, *measure_columns())
         feed = running.withColumn("is_final", F.lit(False)).unionByName(final.select(*g, *MEASURES).withColumn("is_final", F.lit(True)))
         bar_feed_records(feed, self.keys, self.grace).write.mode("overwrite").parquet(self._path("feed", batch_id))
@@ -284,7 +299,10 @@ def late_bars(spark: SparkSession, out: str, keys: Sequence[str] = ("symbol",),
 
 
 def stream_trades(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out.rstrip('/')}/trades").drop("batch_id")
+    """The trades of all batches, numbered by arrival."""
+    trades = numbered_trades(spark.read.parquet(f"{out.rstrip('/')}/trades"))
+    first = ["partition", "offset", "position", "seq"]
+    return trades.select(*first, *[c for c in trades.columns if c not in (*first, "batch_id", "arrival_order")])
 
 
 def stream_quarantine(spark: SparkSession, out: str) -> DataFrame:
@@ -302,7 +320,6 @@ def run_live_job(
     deliver: bool = False,
     jdbc_sink=None,
     trigger: dict | None = None,
-    redelivery_horizon: str = "1 hour",
     store_path: str | None = None,
     compact_every: int | None = None,
     retention="5 minutes",
@@ -311,12 +328,8 @@ def run_live_job(
     With ``store_path``, every micro-batch merges its bars into that
     day-partitioned bar table; with ``compact_every``, every that many
     batches the on-time states logged so far are merged into one table."""
-    from barsmith.streaming.sources import without_redeliveries
-
     handler = LiveBarJob(out, keys, width, grace, late, deliver, jdbc_sink, store_path, compact_every, retention)
-    writer = without_redeliveries(records, redelivery_horizon).writeStream.foreachBatch(handler).option(
-        "checkpointLocation", checkpoint
-    )
+    writer = records.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.start()
 

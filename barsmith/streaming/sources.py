@@ -35,10 +35,3 @@ def stream_topic_kafka(
     for k, v in options.items():
         reader = reader.option(k, v)
     return reader.load().select(*[f.name for f in RECORD_SCHEMA.fields])
-
-
-def without_redeliveries(records: DataFrame, horizon: str = "1 hour") -> DataFrame:
-    """Drop records delivered again within ``horizon`` of broker time; the
-    deduplication state is evicted once the watermark passes, so it stays
-    bounded."""
-    return records.withWatermark("timestamp", horizon).dropDuplicatesWithinWatermark(["partition", "offset"])

@@ -91,11 +91,34 @@ def test_running_bars_split_into_chunks_equal_one_window(spark, sample):
         (F.col("id") % 17).alias("size"),
         (F.col("id") % 101 + 0.5).alias("price"),
     )
-    chunked = running_states(many, chunk_rows=100).select("seq", "trades", "open", "close", "high", "low", "buy_open", "sell_close")
-    whole = running_states(many, chunk_rows=10**9).select("seq", "trades", "open", "close", "high", "low", "buy_open", "sell_close")
+    chunked = running_states(many, chunks=9).select("seq", "trades", "open", "close", "high", "low", "buy_open", "sell_close")
+    whole = running_states(many, chunks=1).select("seq", "trades", "open", "close", "high", "low", "buy_open", "sell_close")
     assert chunked.exceptAll(whole).count() == 0 and whole.exceptAll(chunked).count() == 0
 
 
+def test_running_bars_keep_null_keys_and_balance_late_trades(spark):
+    from barsmith.operators.running import _chunk_of
+
+    rows = [(i, None if i % 2 else "S", t(0, 0, 1), "Buy", 1, 1.0) for i in range(1000)] + [(10**9, None, t(0, 0, 2), "Buy", 1, 1.0)]
+    trades = spark.createDataFrame(rows, "seq long, symbol string, timestamp timestamp, side string, size long, price double")
+    got = {r.seq: r.trades for r in running_states(trades, chunks=10).collect()}
+    assert len(got) == 1001 and got[998] == 500 and got[999] == 500 and got[10**9] == 501
+    sizes = [r["count"] for r in _chunk_of(trades, "seq", 10).groupBy("_chunk").count().collect()]
+    assert max(sizes) <= 2 * len(rows) / 10
+
+
+def test_utc_wall_time_in_a_repeated_hour(spark):
+    from barsmith.functions.columns import utc_wall_time
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        wall = spark.sql("select timestamp_seconds(1730615400) as at").select(utc_wall_time("at").cast("string")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert wall == "2024-11-03 06:30:00"
+
+
 def test_repeated_rows_see_each_other(spark):
     rows = [(1, "S", t(0, 0, 1), t(0, 0, 1), "Buy", 1, 10.0)] * 2 + [(2, "S", t(0, 0, 2), t(0, 0, 2), "Sell", 1, 11.0)]
     got = sorted((r.seq, r.trades) for r in running_bars(spark.createDataFrame(rows, SCHEMA).drop("arrival_ts")).collect())

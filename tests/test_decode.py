@@ -210,3 +210,30 @@ def test_rejects_keep_raw_text(spark):
 def test_decode_plan_parses_once(spark, data_root):
     plan = T.decoded_trades(T.decode_records(topic.records(spark, f"{data_root}/sf0.001")))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("from_json(") == 1
+
+
+TRADE = '{"timestamp": "%s", "symbol": "S", "side": "Buy", "size": 1, "price": %s}'
+
+
+@pytest.mark.parametrize(
+    "payload",
+    [
+        "{'data': []}",
+        '{"data": []} garbage',
+        '{"data": []}{"data": [',
+        '{"data": []},{"data": []}',
+        '{"data": [' + TRADE % ("2024-05-13T00:00:00Z", '"12d"') + "]}",
+        '{"data": [' + TRADE % ("2024-05-13T00:00:00Z", '"NaN"') + "]}",
+        '{"data": [' + TRADE % ("2024-05-13T00:00:00Z", '"Infinity"') + "]}",
+        '{"data": [' + TRADE % ("10:00", "1") + "]}",
+        '{"data": [' + TRADE % ("T10:00:00", "1") + "]}",
+    ],
+)
+def test_lenient_payloads_are_rejected(spark, payload):
+    from barsmith.sources.topic import parse_records
+
+    # Deliberately malformed messages, made up for the test.
+    rows = spark.createDataFrame([(payload,)], "value string").selectExpr(
+        "cast(value as binary) value", "0 partition", "0L offset", "timestamp'2024-05-13' timestamp"
+    )
+    assert parse_records(rows).first().reason is not None

@@ -45,14 +45,10 @@ def test_multi_width_reads_trades_once(spark, sf0001):
     assert df.count() > trades(spark, sf0001).count() / 10
 
 
-def test_running_bars_shuffle_by_chunk_when_cut(spark, sf0001):
+def test_running_bars_shuffle_by_chunk(spark, sf0001):
     from barsmith.operators.running import running_states
 
     t = trades(spark, sf0001).select("symbol", "seq", "timestamp", "side", "size", "price")
-    p = plan(running_states(t, chunk_rows=2))
+    p = plan(running_states(t, chunks=5))
     assert any("hashpartitioning(symbol" in line and "_chunk" in line for line in p.splitlines() if "Exchange" in line)
 
-
-def test_running_bars_one_window_when_nothing_is_cut(spark, sf0001):
-    p = plan(archive.running_bars_job(spark, sf0001))
-    assert "_chunk" not in p and p.count("Exchange hashpartitioning") == 1
