@@ -32,9 +32,10 @@ def arrow_schema(schema: str) -> pa.Schema:
 
 
 def map_batches(
-    df: DataFrame, step: Callable[[dict[str, list]], dict[str, list]], schema: str
+    df: DataFrame, step: Callable[[dict[str, list]], dict[str, list]], schema: str, rows: int = 1 << 30
 ) -> DataFrame:
-    """Apply ``step`` to each Arrow batch as plain Python lists by column.
+    """Apply ``step`` to each Arrow batch, or ``rows`` of its rows at a time, as
+    plain Python lists by column.
 
     ``step`` returns lists (or arrays) by column, in the order of ``schema``.
     Memory is bounded by one batch (``spark.sql.execution.arrow.maxRecordsPerBatch``).
@@ -42,8 +43,9 @@ def map_batches(
     arrow = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
+        for whole in batches:
+            for start in range(0, whole.num_rows, rows):
+                batch = whole.slice(start, rows)
                 out = step({name: column.to_pylist() for name, column in zip(batch.schema.names, batch.columns)})
                 yield pa.RecordBatch.from_arrays([pa.array(out[f.name], f.type) for f in arrow], schema=arrow)
 

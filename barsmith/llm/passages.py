@@ -24,6 +24,7 @@ from barsmith.llm.common import arrow_schema, map_batches, read_table, stored
 WINDOW = 35
 ANCHOR = 8
 SHARD_WORDS = 50_000
+ROWS = 500
 BASE = 0x9E3779B97F4A7C15
 
 
@@ -96,7 +97,7 @@ def _all_stretches(docs: DataFrame, window: int, anchor: int) -> DataFrame:
         out = {n: np.concatenate([f[i] for f in found]) for i, n in enumerate(names)}
         return out | {"doc": np.repeat(np.array(rows["doc"], np.int64), [len(f[0]) for f in found])}
 
-    return map_batches(docs.select("doc", "text"), step, "anchor long, content long, start int, length int, doc long")
+    return map_batches(docs.select("doc", "text"), step, "anchor long, content long, start int, length int, doc long", ROWS)
 
 
 def _contents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -117,7 +118,7 @@ def _contents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
     # A repeated row gives its contents twice; they repeat in any case.
     found = asked.join(docs.select("doc", "text"), "doc").select("text", "asked")
-    return map_batches(found, step, "anchor long, content long, times long, words binary")
+    return map_batches(found, step, "anchor long, content long, times long, words binary", ROWS)
 
 
 def _compare(contents: DataFrame, window: int) -> DataFrame:
@@ -157,7 +158,9 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR)
     anchors = found.groupBy("anchor").agg(
         F.count("*").alias("n"), (F.min("content") != F.max("content")).alias("mixed")
     )
-    repeated = stored(found.join(anchors.where("n > 1").drop("n"), "anchor"), "repeated-anchors")
+    # Stored on its own, so that the join can split an anchor found very often.
+    anchors = stored(anchors.where("n > 1").drop("n"), "anchors")
+    repeated = stored(found.join(anchors, "anchor"), "repeated-anchors")
     mixed = repeated.where("mixed")
     first = F.min(F.struct("doc", "start", "length"))
     wanted = mixed.groupBy("anchor", "content").agg(F.count("*").alias("times"), first.alias("at"))
@@ -201,6 +204,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR)
         keyed.join(spans, "doc", "left").select("doc_id", "text", "spans"),
         step,
         "doc_id long, n_words long, n_removed long, text string",
+        ROWS,
     )
 
 
