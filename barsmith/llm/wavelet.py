@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from barsmith.llm.common import arrow_schema, map_batches, read_table
 from barsmith.llm.pieces import added_tokens, encode_pieces, glued
@@ -24,6 +26,8 @@ from barsmith.plans.common import fresh_dir
 RANK_BITS = 512
 BLOCK_TOKENS = 1 << 20
 SHARD_CHARS = 16_000_000
+JOINED_PIECES = 200
+KEPT_PIECES = 300_000
 
 BLOCK_SCHEMA = (
     "shard int, block int, shard_offset long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, "
@@ -127,33 +131,69 @@ class WaveletMatrix:
         return level
 
 
-def library_encoder(tokenizer_file: str):
-    """Encodes pieces with the ``tokenizers`` library."""
-    loaded = []
+class LibraryEncoder:
+    """Encodes pieces with the ``tokenizers`` library.
 
-    def encode(pieces: list[str]) -> list[bytes]:
-        if not loaded:
-            from tokenizers import Tokenizer
-
-            loaded.append(Tokenizer.from_file(tokenizer_file))
-            loaded[0].no_truncation()
-            loaded[0].no_padding()
-        found = loaded[0].encode_batch_fast(pieces, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+    Single words, each after a space, are encoded many at a time as one text
+    and told apart by their lengths. The ids of the first ``KEPT_PIECES``
+    pieces that a process meets are kept for later batches.
+    """
 
-    return encode
+    def __init__(self, tokenizer_file: str):
+        self.library = Tokenizer.from_file(tokenizer_file)
+        self.library.no_truncation()
+        self.library.no_padding()
+        vocabulary = self.library.get_vocab()
+        # A byte-level token has one letter for each byte.
+        self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        for token, i in vocabulary.items():
+            self.sizes[i] = len(token)
+        self.known: dict[str, bytes] = {}
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4")
+
+    def __call__(self, pieces: list[str]) -> list[bytes]:
+        found = [self.known.get(piece) for piece in pieces]
+        words = []
+        for i, piece in enumerate(pieces):
+            if found[i] is None:
+                if piece[:1] == " " and piece[1:].split() == [piece[1:]]:
+                    words.append(i)
+                else:
+                    found[i] = self._ids(piece).tobytes()
+        groups = [words[i : i + JOINED_PIECES] for i in range(0, len(words), JOINED_PIECES)]
+        for first in range(0, len(groups), JOINED_PIECES):
+            some = groups[first : first + JOINED_PIECES]
+            texts = ["".join([pieces[i] for i in group]) for group in some]
+            for group, encoded in zip(some, self.library.encode_batch_fast(texts, add_special_tokens=False)):
+                self._part(pieces, group, np.array(encoded.ids, "<u4"), found)
+        return found
+
+    def _part(self, pieces: list[str], group: list[int], ids: np.ndarray, found: list[bytes | None]) -> None:
+        ends = np.cumsum([len(pieces[i].encode()) for i in group])
+        cuts = (np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 1).tolist()
+        packed = ids.tobytes()
+        for i, start, end in zip(group, [0, *cuts], cuts):
+            found[i] = packed[4 * start : 4 * end]
+            if len(self.known) < KEPT_PIECES:
+                self.known[pieces[i]] = found[i]
+
+
+@lru_cache(1)
+def library_encoder(tokenizer_file: str) -> LibraryEncoder:
+    return LibraryEncoder(tokenizer_file)
 
 
 def encoded_documents(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     """``(doc_id, n_tokens, ids)``: the compressed ids of every whole text,
     each followed by ``end_id``. ``tokenizer_file`` must exist on every machine."""
-    encode = library_encoder(tokenizer_file)
     whole = glued(list(added_tokens(tokenizer_file)))
     end = np.array([end_id], "<u4").tobytes()
 
     def step(rows: dict[str, list]) -> dict[str, list]:
         pack = zstandard.ZstdCompressor(level=1).compress
-        ids = [x + end for x in encode_pieces(rows["text"], encode, whole)]
+        ids = [x + end for x in encode_pieces(rows["text"], library_encoder(tokenizer_file), whole)]
         return {"doc_id": rows["doc_id"], "n_tokens": [len(x) // 4 for x in ids], "ids": [pack(x) for x in ids]}
 
     return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), step, "doc_id long, n_tokens long, ids binary")
