@@ -26,6 +26,9 @@ from barsmith.llm.lexicon import Lexicon, compile_lexicon
 from barsmith.llm.pieces import cut, encode_pieces, glued
 
 LEXICON_WORDS = 65_536
+LONG_WORD = 200
+KEPT_WORDS = 300_000
+NO_MERGE = (1 << 60, -1)
 
 # The split pattern of byte-level BPE tokenizers.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -63,6 +66,22 @@ class BytePairs:
     def merge(self, word: bytes) -> list[int]:
         """Joins the pair of lowest rank, leftmost first, until none is left."""
         ids = [self.first[b] for b in word]
+        if len(ids) > LONG_WORD:
+            return self._merge_long(ids)
+        find = self.merges.get
+        pairs = [find(pair, NO_MERGE) for pair in zip(ids, ids[1:])]
+        while pairs and (best := min(pairs)) is not NO_MERGE:
+            i = pairs.index(best)
+            ids[i : i + 2] = [best[1]]
+            del pairs[i]
+            if i:
+                pairs[i - 1] = find((ids[i - 1], ids[i]), NO_MERGE)
+            if i < len(pairs):
+                pairs[i] = find((ids[i], ids[i + 1]), NO_MERGE)
+        return ids
+
+    def _merge_long(self, ids: list[int]) -> list[int]:
+        """The same, joining all equal pairs in one pass over the word."""
         find = self.merges.get
         while len(ids) > 1:
             best = min((m for m in map(find, zip(ids, ids[1:])) if m), default=None)
@@ -98,6 +117,12 @@ def byte_pairs(tokenizer_file: str) -> BytePairs:
     return BytePairs(tokenizer_file)
 
 
+@lru_cache(1)
+def known_words(tokenizer_file: str) -> dict[str, list[int]]:
+    """Ids of words that this process has merged, for later batches."""
+    return {}
+
+
 @lru_cache(1)
 def open_lexicon(name: str) -> Lexicon:
     return Lexicon.open(SparkFiles.get(name))
@@ -141,7 +166,9 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, lexicon: str) -> DataFram
     :func:`share_lexicon`."""
 
     def step(rows: dict[str, list]) -> dict[str, list]:
-        pairs, words, known = byte_pairs(tokenizer_file), open_lexicon(lexicon), {}
+        pairs, words, known = byte_pairs(tokenizer_file), open_lexicon(lexicon), known_words(tokenizer_file)
+        if len(known) > KEPT_WORDS:
+            known.clear()
 
         def encode(pieces: list[str]) -> list[bytes]:
             return [
