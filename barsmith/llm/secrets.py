@@ -81,7 +81,10 @@ def labelled_strings(words: list[str], secrets: list[str], n: int = TRAIN_STRING
 def train_model(docs: DataFrame, limit: int = TRAIN_DOCUMENTS) -> RandomStringModel:
     """A model for the identifiers of ``docs``, fitted on at most ``limit``
     documents, picked by a hash of their text."""
-    picked = docs.where("text is not null").select("text").orderBy(F.xxhash64("text")).limit(limit).collect()
+    # The hashes come first, so that tasks send no texts that aren't picked.
+    hashed = docs.where("text is not null").select("text", F.xxhash64("text").alias("hash"))
+    least = hashed.select("hash").distinct().orderBy("hash").limit(limit).collect()
+    picked = hashed.where(F.col("hash") <= least[-1].hash).select("text").distinct().collect() if least else []
     words, secrets = set(), set()
     for row in picked:
         found = base_spans(row.text)
