@@ -28,6 +28,7 @@ from barsmith.llm.pieces import cut, encode_pieces, glued
 LEXICON_WORDS = 65_536
 LONG_WORD = 200
 KEPT_WORDS = 300_000
+ROWS = 2_000
 NO_MERGE = (1 << 60, -1)
 
 # The split pattern of byte-level BPE tokenizers.
@@ -134,14 +135,15 @@ def frequent_pieces(docs: DataFrame, tokenizer_file: str, n: int) -> dict[str, i
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         whole = byte_pairs(tokenizer_file).whole
         for batch in batches:
-            count = Counter()
-            for text in batch.column(0).to_pylist():
-                pieces = cut(text or "", whole)
-                if len(pieces) > 1:
-                    count.update(pieces)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(count.keys(), pa.string()), pa.array(count.values(), pa.int64())], ["piece", "n"]
-            )
+            for start in range(0, batch.num_rows, ROWS):
+                count = Counter()
+                for text in batch.column(0).slice(start, ROWS).to_pylist():
+                    pieces = cut(text or "", whole)
+                    if len(pieces) > 1:
+                        count.update(pieces)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(count.keys(), pa.string()), pa.array(count.values(), pa.int64())], ["piece", "n"]
+                )
 
     counts = docs.select("text").mapInArrow(step, "piece string, n long").groupBy("piece").agg(F.sum("n").alias("n"))
     return {r.piece: r.n for r in counts.orderBy(F.desc("n"), "piece").limit(n).collect()}
@@ -178,7 +180,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, lexicon: str) -> DataFram
 
         return {"doc_id": rows["doc_id"], "ids": encode_pieces(rows["text"], encode, pairs.whole)}
 
-    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), step, "doc_id long, ids binary")
+    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), step, "doc_id long, ids binary", ROWS)
 
 
 def decode_texts(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -190,7 +192,7 @@ def decode_texts(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
         text = lambda ids: b"".join(map(known.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
         return rows | {"text": [text(ids or b"") for ids in rows["ids"]]}
 
-    return map_batches(encoded.select("doc_id", "ids"), step, "doc_id long, ids binary, text string")
+    return map_batches(encoded.select("doc_id", "ids"), step, "doc_id long, ids binary, text string", ROWS)
 
 
 def round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
