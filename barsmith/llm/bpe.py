@@ -6,6 +6,7 @@ gives their ids; every other piece is merged exactly, pair by pair.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 import tempfile
@@ -28,7 +29,7 @@ from barsmith.llm.pieces import cut, encode_pieces, glued
 LEXICON_WORDS = 65_536
 LONG_WORD = 200
 KEPT_WORDS = 300_000
-ROWS = 2_000
+ROWS = 1_000
 NO_MERGE = (1 << 60, -1)
 
 # The split pattern of byte-level BPE tokenizers.
@@ -130,7 +131,12 @@ def open_lexicon(name: str) -> Lexicon:
 
 
 def frequent_pieces(docs: DataFrame, tokenizer_file: str, n: int) -> dict[str, int]:
-    """The ``n`` most frequent pieces of all texts with their counts."""
+    """The ``n`` most frequent pieces of all texts with their counts.
+
+    Pieces that occur less than once in ``64 * n`` characters are left out
+    before sorting: so few others exist, at any corpus size, that the driver can
+    take them.
+    """
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         whole = byte_pairs(tokenizer_file).whole
@@ -146,7 +152,9 @@ def frequent_pieces(docs: DataFrame, tokenizer_file: str, n: int) -> dict[str, i
                 )
 
     counts = docs.select("text").mapInArrow(step, "piece string, n long").groupBy("piece").agg(F.sum("n").alias("n"))
-    return {r.piece: r.n for r in counts.orderBy(F.desc("n"), "piece").limit(n).collect()}
+    chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    often = counts.where(F.col("n") >= chars // (64 * n))
+    return {r.piece: r.n for r in often.orderBy(F.desc("n"), "piece").limit(n).collect()}
 
 
 def share_lexicon(docs: DataFrame, tokenizer_file: str, n: int = LEXICON_WORDS) -> str:
@@ -162,23 +170,34 @@ def share_lexicon(docs: DataFrame, tokenizer_file: str, n: int = LEXICON_WORDS)
     return name
 
 
+def ids_of_texts(texts: list[str | None], tokenizer_file: str, lexicon: str) -> list[bytes]:
+    """The ids of each text, inside a task."""
+    pairs, words, known = byte_pairs(tokenizer_file), open_lexicon(lexicon), known_words(tokenizer_file)
+    if len(known) > KEPT_WORDS:
+        known.clear()
+
+    def encode(pieces: list[str]) -> list[bytes]:
+        return [
+            words.ids_of(number) if number >= 0 else np.array(pairs.encode(piece, known), "<u4").tobytes()
+            for piece, number in zip(pieces, words.find([p.encode() for p in pieces]).tolist())
+        ]
+
+    return encode_pieces(texts, encode, pairs.whole)
+
+
+def text_of_ids(ids: bytes | None, tokenizer_file: str) -> str:
+    """The text of some ids, inside a task."""
+    known = byte_pairs(tokenizer_file).bytes
+    return b"".join(map(known.__getitem__, np.frombuffer(ids or b"", "<u4").tolist())).decode("utf-8", "replace")
+
+
 def encode_texts(docs: DataFrame, tokenizer_file: str, lexicon: str) -> DataFrame:
     """``(doc_id, ids)`` of every whole text, null counting as empty; ``ids``
     holds little-endian unsigned 32-bit integers. ``lexicon`` comes from
     :func:`share_lexicon`."""
 
     def step(rows: dict[str, list]) -> dict[str, list]:
-        pairs, words, known = byte_pairs(tokenizer_file), open_lexicon(lexicon), known_words(tokenizer_file)
-        if len(known) > KEPT_WORDS:
-            known.clear()
-
-        def encode(pieces: list[str]) -> list[bytes]:
-            return [
-                words.ids_of(number) if number >= 0 else np.array(pairs.encode(piece, known), "<u4").tobytes()
-                for piece, number in zip(pieces, words.find([p.encode() for p in pieces]).tolist())
-            ]
-
-        return {"doc_id": rows["doc_id"], "ids": encode_pieces(rows["text"], encode, pairs.whole)}
+        return {"doc_id": rows["doc_id"], "ids": ids_of_texts(rows["text"], tokenizer_file, lexicon)}
 
     return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), step, "doc_id long, ids binary", ROWS)
 
@@ -188,9 +207,7 @@ def decode_texts(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     included. Bytes that are not UTF-8 become U+FFFD."""
 
     def step(rows: dict[str, list]) -> dict[str, list]:
-        known = byte_pairs(tokenizer_file).bytes
-        text = lambda ids: b"".join(map(known.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
-        return rows | {"text": [text(ids or b"") for ids in rows["ids"]]}
+        return rows | {"text": [text_of_ids(ids, tokenizer_file) for ids in rows["ids"]]}
 
     return map_batches(encoded.select("doc_id", "ids"), step, "doc_id long, ids binary, text string", ROWS)
 
@@ -198,13 +215,20 @@ def decode_texts(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
 def round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Encodes and decodes every text of ``docs`` and returns per document the
     number of tokens and the digests of its ids and of the decoded text."""
-    encoded = encode_texts(docs, tokenizer_file, share_lexicon(docs, tokenizer_file))
-    return decode_texts(encoded, tokenizer_file).select(
-        "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
-    )
+    lexicon = share_lexicon(docs, tokenizer_file)
+    digest = lambda data: hashlib.sha256(data).hexdigest()
+
+    def step(rows: dict[str, list]) -> dict[str, list]:
+        ids = ids_of_texts(rows["text"], tokenizer_file, lexicon)
+        return {
+            "doc_id": rows["doc_id"],
+            "n_tokens": [len(x) // 4 for x in ids],
+            "ids_sha256": [digest(x) for x in ids],
+            "decoded_sha256": [digest(text_of_ids(x, tokenizer_file).encode()) for x in ids],
+        }
+
+    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), step, schema, ROWS)
 
 
 def document_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
