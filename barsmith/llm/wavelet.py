@@ -9,6 +9,7 @@ decoding the rest.
 from __future__ import annotations
 
 import os
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -28,6 +29,7 @@ BLOCK_TOKENS = 1 << 20
 SHARD_CHARS = 16_000_000
 JOINED_PIECES = 200
 KEPT_PIECES = 300_000
+ROWS = 2_000
 
 BLOCK_SCHEMA = (
     "shard int, block int, shard_offset long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, "
@@ -185,18 +187,25 @@ def library_encoder(tokenizer_file: str) -> LibraryEncoder:
     return LibraryEncoder(tokenizer_file)
 
 
-def encoded_documents(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
-    """``(doc_id, n_tokens, ids)``: the compressed ids of every whole text,
-    each followed by ``end_id``. ``tokenizer_file`` must exist on every machine."""
+def encoded_documents(docs: DataFrame, tokenizer_file: str, end_id: int, cuts: list[int]) -> DataFrame:
+    """``(shard, doc_id, n_tokens, ids)``: the compressed ids of every whole
+    text, each followed by ``end_id``. ``cuts`` holds the last ``doc_id`` of every
+    shard but the last. ``tokenizer_file`` must exist on every machine."""
     whole = glued(list(added_tokens(tokenizer_file)))
     end = np.array([end_id], "<u4").tobytes()
 
     def step(rows: dict[str, list]) -> dict[str, list]:
         pack = zstandard.ZstdCompressor(level=1).compress
         ids = [x + end for x in encode_pieces(rows["text"], library_encoder(tokenizer_file), whole)]
-        return {"doc_id": rows["doc_id"], "n_tokens": [len(x) // 4 for x in ids], "ids": [pack(x) for x in ids]}
+        return {
+            "shard": [len(cuts) if d is None else bisect_left(cuts, d) for d in rows["doc_id"]],
+            "doc_id": rows["doc_id"],
+            "n_tokens": [len(x) // 4 for x in ids],
+            "ids": [pack(x) for x in ids],
+        }
 
-    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), step, "doc_id long, n_tokens long, ids binary")
+    schema = "shard int, doc_id long, n_tokens long, ids binary"
+    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), step, schema, ROWS)
 
 
 def write_token_shards(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -> None:
@@ -213,14 +222,6 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer_file: str, end_id:
     if shards > 1:
         at = [i / shards for i in range(1, shards)]
         cuts = sorted(set(docs.agg(F.percentile_approx(F.col("doc_id").cast("long"), at, 20 * shards)).first()[0]))
-    ids = encoded_documents(docs, tokenizer_file, end_id)
-    order = np.array(cuts, np.int64)
-
-    def number(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows:
-            shard = np.searchsorted(order, batch.column(0).to_numpy(), "left")
-            yield pa.RecordBatch.from_arrays([pa.array(shard, pa.int32()), *batch.columns], ["shard", *batch.schema.names])
-
     arrow = arrow_schema(BLOCK_SCHEMA)
 
     def block(shard: int, number_: int, offset: int, doc_ids: list[int], lengths: list[int], ids: list[bytes]):
@@ -246,8 +247,8 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer_file: str, end_id:
         if doc_ids:
             yield block(shard, number_, offset, doc_ids, lengths, ids)
 
-    numbered = ids.mapInArrow(number, "shard int, doc_id long, n_tokens long, ids binary")
-    ordered = numbered.repartition(shards, "shard").sortWithinPartitions("shard", "doc_id", "ids")
+    ids = encoded_documents(docs, tokenizer_file, end_id, cuts)
+    ordered = ids.repartition(shards, "shard").sortWithinPartitions("shard", "doc_id", "ids")
     ordered.mapInArrow(build, BLOCK_SCHEMA).write.option("compression", "zstd").parquet(path)
 
 
