@@ -30,7 +30,6 @@ LEXICON_WORDS = 65_536
 LONG_WORD = 200
 KEPT_WORDS = 300_000
 ROWS = 1_000
-NO_MERGE = (1 << 60, -1)
 
 # The split pattern of byte-level BPE tokenizers.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -52,38 +51,73 @@ class BytePairs:
         with open(tokenizer_file, encoding="utf-8") as f:
             spec = json.load(f)
         vocab, letters = spec["model"]["vocab"], byte_letters()
-        self.first = [0] * 256
+        self.first = np.zeros(256, np.int64)
         for letter, byte in letters.items():
             self.first[byte] = vocab[letter]
         self.merges = {}
         for rank, pair in enumerate(spec["model"]["merges"]):
             a, b = pair.split(" ") if isinstance(pair, str) else pair
             self.merges[vocab[a], vocab[b]] = (rank, vocab[a + b])
+        # The same as sorted arrays; the last pair is above all others.
+        self.n_ids = max(vocab.values()) + 1
+        pairs = np.array([a * self.n_ids + b for a, b in self.merges] + [np.iinfo(np.int64).max])
+        order = np.argsort(pairs)
+        self.pairs, self.ranks = pairs[order], order
+        self.joined = np.array([joined for _, joined in self.merges.values()], np.int64)
         self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.bytes = {i: bytes(map(letters.__getitem__, token)) for token, i in vocab.items()}
         self.bytes |= {i: token.encode() for token, i in self.added.items()}
         self.whole = glued(list(self.added))
         self.split_added = regex.compile("(" + "|".join(map(regex.escape, self.added)) + ")") if self.added else None
 
-    def merge(self, word: bytes) -> list[int]:
-        """Joins the pair of lowest rank, leftmost first, until none is left."""
-        ids = [self.first[b] for b in word]
-        if len(ids) > LONG_WORD:
-            return self._merge_long(ids)
-        find = self.merges.get
-        pairs = [find(pair, NO_MERGE) for pair in zip(ids, ids[1:])]
-        while pairs and (best := min(pairs)) is not NO_MERGE:
-            i = pairs.index(best)
-            ids[i : i + 2] = [best[1]]
-            del pairs[i]
-            if i:
-                pairs[i - 1] = find((ids[i - 1], ids[i]), NO_MERGE)
-            if i < len(pairs):
-                pairs[i] = find((ids[i], ids[i + 1]), NO_MERGE)
-        return ids
-
-    def _merge_long(self, ids: list[int]) -> list[int]:
-        """The same, joining all equal pairs in one pass over the word."""
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair, or the number of merges if it never joins."""
+        pairs = left * self.n_ids + right
+        at = np.searchsorted(self.pairs, pairs)
+        return np.where(self.pairs[at] == pairs, self.ranks[at], len(self.joined))
+
+    def merge(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each word: joins its pair of lowest rank, leftmost first,
+        until none is left. All words take a step at a time."""
+        found = [np.array(self._merge_long(word), "<u4").tobytes() if len(word) > LONG_WORD else b"" for word in words]
+        short = [i for i, word in enumerate(words) if 0 < len(word) <= LONG_WORD]
+        ids = self.first[np.frombuffer(b"".join([words[i] for i in short]), np.uint8)]
+        owner = np.repeat(np.arange(len(short)), [len(words[i]) for i in short])
+        never = len(self.joined)
+        ranks = np.full(len(ids), never)
+        inner = np.flatnonzero(owner[:-1] == owner[1:])
+        ranks[inner] = self._ranks(ids[inner], ids[inner + 1])
+        done = []
+        while len(ids):
+            starts = np.flatnonzero(np.diff(owner, prepend=-1))
+            sizes = np.diff(starts, append=len(ids))
+            lowest = np.minimum.reduceat(ranks, starts)
+            live = np.repeat(lowest < never, sizes)
+            done.append((owner[~live], ids[~live]))
+            best = np.flatnonzero((ranks == np.repeat(lowest, sizes)) & live)
+            best = best[np.diff(owner[best], prepend=-1) != 0]
+            ids[best] = self.joined[ranks[best]]
+            live[best + 1] = False
+            # A joined pair takes over the place of its left half.
+            best = np.cumsum(live)[best] - 1
+            ids, owner, ranks = ids[live], owner[live], ranks[live]
+            changed = np.concatenate((best, best[best > 0] - 1))
+            after = np.minimum(changed + 1, len(ids) - 1)
+            same = (owner[changed] == owner[after]) & (changed != after)
+            ranks[changed] = never
+            changed, after = changed[same], after[same]
+            ranks[changed] = self._ranks(ids[changed], ids[after])
+        if done:
+            owner, ids = map(np.concatenate, zip(*done))
+            packed = ids[np.argsort(owner, kind="stable")].astype("<u4").tobytes()
+            ends = (4 * np.cumsum(np.bincount(owner))).tolist()
+            for i, start, end in zip(short, [0, *ends], ends):
+                found[i] = packed[start:end]
+        return found
+
+    def _merge_long(self, word: bytes) -> list[int]:
+        """The same for one long word, joining all equal pairs in one pass."""
+        ids = self.first[np.frombuffer(word, np.uint8)].tolist()
         find = self.merges.get
         while len(ids) > 1:
             best = min((m for m in map(find, zip(ids, ids[1:])) if m), default=None)
@@ -100,18 +134,21 @@ class BytePairs:
             ids = joined
         return ids
 
-    def encode(self, text: str, known: dict[str, list[int]]) -> list[int]:
-        """Ids of a text; ``known`` keeps the ids of words seen before."""
-        ids = []
+    def words(self, text: str) -> list[str]:
+        """The words and added tokens of a text, in order."""
+        words = []
         for part in self.split_added.split(text) if self.split_added else [text]:
-            if part in self.added:
-                ids.append(self.added[part])
-                continue
-            for word in WORDS.findall(part):
-                if word not in known:
-                    known[word] = self.merge(word.encode())
-                ids.extend(known[word])
-        return ids
+            words.extend([part] if part in self.added else WORDS.findall(part))
+        return words
+
+    def encode(self, texts: list[str], known: dict[str, bytes]) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers; ``known``
+        keeps the ids of words seen before."""
+        cuts = list(map(self.words, texts))
+        known.update((token, np.array([i], "<u4").tobytes()) for token, i in self.added.items())
+        new = list({word for words in cuts for word in words if word not in known})
+        known.update(zip(new, self.merge([word.encode() for word in new])))
+        return [b"".join(map(known.__getitem__, words)) for words in cuts]
 
 
 @lru_cache(1)
@@ -120,7 +157,7 @@ def byte_pairs(tokenizer_file: str) -> BytePairs:
 
 
 @lru_cache(1)
-def known_words(tokenizer_file: str) -> dict[str, list[int]]:
+def known_words(tokenizer_file: str) -> dict[str, bytes]:
     """Ids of words that this process has merged, for later batches."""
     return {}
 
@@ -161,8 +198,9 @@ def share_lexicon(docs: DataFrame, tokenizer_file: str, n: int = LEXICON_WORDS)
     """Compile the ``n`` most frequent pieces of ``docs`` with their ids, ship
     the file to every machine of the cluster and return its name there. It
     bounds the work, not the result: other pieces encode the same way, slower."""
-    pairs, known = BytePairs(tokenizer_file), {}
-    entries = {p.encode(): pairs.encode(p, known) for p in frequent_pieces(docs, tokenizer_file, n)}
+    pieces = list(frequent_pieces(docs, tokenizer_file, n))
+    ids = BytePairs(tokenizer_file).encode(pieces, {})
+    entries = {piece.encode(): np.frombuffer(i, "<u4").tolist() for piece, i in zip(pieces, ids)}
     name = f"lexicon-{uuid.uuid4().hex}.npy"
     path = os.path.join(tempfile.mkdtemp(prefix="lexicon-"), name)
     np.save(path, compile_lexicon(entries))
@@ -177,10 +215,9 @@ def ids_of_texts(texts: list[str | None], tokenizer_file: str, lexicon: str) ->
         known.clear()
 
     def encode(pieces: list[str]) -> list[bytes]:
-        return [
-            words.ids_of(number) if number >= 0 else np.array(pairs.encode(piece, known), "<u4").tobytes()
-            for piece, number in zip(pieces, words.find([p.encode() for p in pieces]).tolist())
-        ]
+        numbers = words.find([piece.encode() for piece in pieces]).tolist()
+        unseen = iter(pairs.encode([piece for piece, number in zip(pieces, numbers) if number < 0], known))
+        return [words.ids_of(number) if number >= 0 else next(unseen) for number in numbers]
 
     return encode_pieces(texts, encode, pairs.whole)
 

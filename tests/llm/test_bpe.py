@@ -46,10 +46,20 @@ def test_lexicon_shares_suffixes():
     assert n_edges == len("cre") + len("st") + len("form") + len("n") + len("ation")
 
 
-@given(st.text(max_size=30))
+def check_encoding(library, pairs, texts):
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in pairs.encode(texts, {})]
+    assert found == [library.encode(text, add_special_tokens=False).ids for text in texts]
+
+
+@given(st.lists(st.text(max_size=30) | st.text("aeinst", max_size=30), max_size=8))
 @settings(max_examples=500, deadline=None)
-def test_merges_like_the_library(library, pairs, text):
-    assert pairs.encode(text, {}) == library.encode(text, add_special_tokens=False).ids
+def test_merges_like_the_library(library, pairs, texts):
+    check_encoding(library, pairs, texts)
+
+
+@pytest.mark.parametrize("size", [199, 200, 201, 3000])
+def test_merges_long_words_like_the_library(library, pairs, size):
+    check_encoding(library, pairs, ["a" * size, ("banana" * size)[:size], ("=-" * size)[:size], "the end"])
 
 
 def test_round_trip_like_the_library(spark, odd_docs, library, byte_bpe):
