@@ -24,11 +24,12 @@ from pyspark.sql import functions as F
 
 from barsmith.llm.common import map_batches, read_table
 from barsmith.llm.lexicon import Lexicon, compile_lexicon
-from barsmith.llm.pieces import cut, encode_pieces, glued
+from barsmith.llm.pieces import cut, encode_pieces, piece
 
 LEXICON_WORDS = 65_536
 LONG_WORD = 200
 KEPT_WORDS = 300_000
+COUNTED_PIECES = 400_000
 ROWS = 1_000
 
 # The split pattern of byte-level BPE tokenizers.
@@ -67,7 +68,6 @@ class BytePairs:
         self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.bytes = {i: bytes(map(letters.__getitem__, token)) for token, i in vocab.items()}
         self.bytes |= {i: token.encode() for token, i in self.added.items()}
-        self.whole = glued(list(self.added))
         self.split_added = regex.compile("(" + "|".join(map(regex.escape, self.added)) + ")") if self.added else None
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -162,6 +162,12 @@ def known_words(tokenizer_file: str) -> dict[str, bytes]:
     return {}
 
 
+@lru_cache(1)
+def known_pieces(lexicon: str) -> dict[str, bytes]:
+    """Ids of pieces that this process has encoded, for later batches."""
+    return {}
+
+
 @lru_cache(1)
 def open_lexicon(name: str) -> Lexicon:
     return Lexicon.open(SparkFiles.get(name))
@@ -175,18 +181,22 @@ def frequent_pieces(docs: DataFrame, tokenizer_file: str, n: int) -> dict[str, i
     take them.
     """
 
+    def rows(count: Counter) -> pa.RecordBatch:
+        found = [pa.array(map(piece, count.keys()), pa.string()), pa.array(count.values(), pa.int64())]
+        return pa.RecordBatch.from_arrays(found, ["piece", "n"])
+
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        whole = byte_pairs(tokenizer_file).whole
+        added, count = list(byte_pairs(tokenizer_file).added), Counter()
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS):
-                count = Counter()
                 for text in batch.column(0).slice(start, ROWS).to_pylist():
-                    pieces = cut(text or "", whole)
-                    if len(pieces) > 1:
-                        count.update(pieces)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(count.keys(), pa.string()), pa.array(count.values(), pa.int64())], ["piece", "n"]
-                )
+                    keys = cut(text or "", added)
+                    if len(keys) > 1:
+                        count.update(keys)
+                if len(count) > COUNTED_PIECES:
+                    yield rows(count)
+                    count = Counter()
+        yield rows(count)
 
     counts = docs.select("text").mapInArrow(step, "piece string, n long").groupBy("piece").agg(F.sum("n").alias("n"))
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -200,7 +210,7 @@ def share_lexicon(docs: DataFrame, tokenizer_file: str, n: int = LEXICON_WORDS)
     bounds the work, not the result: other pieces encode the same way, slower."""
     pieces = list(frequent_pieces(docs, tokenizer_file, n))
     ids = BytePairs(tokenizer_file).encode(pieces, {})
-    entries = {piece.encode(): np.frombuffer(i, "<u4").tolist() for piece, i in zip(pieces, ids)}
+    entries = {p.encode(): np.frombuffer(i, "<u4").tolist() for p, i in zip(pieces, ids)}
     name = f"lexicon-{uuid.uuid4().hex}.npy"
     path = os.path.join(tempfile.mkdtemp(prefix="lexicon-"), name)
     np.save(path, compile_lexicon(entries))
@@ -215,11 +225,11 @@ def ids_of_texts(texts: list[str | None], tokenizer_file: str, lexicon: str) ->
         known.clear()
 
     def encode(pieces: list[str]) -> list[bytes]:
-        numbers = words.find([piece.encode() for piece in pieces]).tolist()
-        unseen = iter(pairs.encode([piece for piece, number in zip(pieces, numbers) if number < 0], known))
+        numbers = words.find([p.encode() for p in pieces]).tolist()
+        unseen = iter(pairs.encode([p for p, number in zip(pieces, numbers) if number < 0], known))
         return [words.ids_of(number) if number >= 0 else next(unseen) for number in numbers]
 
-    return encode_pieces(texts, encode, pairs.whole)
+    return encode_pieces(texts, encode, list(pairs.added), known_pieces(lexicon))
 
 
 def text_of_ids(ids: bytes | None, tokenizer_file: str) -> str:

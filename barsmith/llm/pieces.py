@@ -3,20 +3,25 @@
 A byte-level tokenizer with the usual word pattern never joins a space with
 what stands before it unless white space stands on both sides. A text without
 such a space therefore encodes piece by piece, each piece starting at a space,
-and equal pieces need to be encoded only once per batch.
+and equal pieces need to be encoded only once.
+
+Splitting at spaces takes the space off every piece but the first. A piece is
+therefore known by a key: what follows its space or, if it has no space of its
+own to lose, the piece after an extra one.
 """
 
 from __future__ import annotations
 
 import json
 import re
+from collections.abc import Callable
+from itertools import chain
 
+KEPT_PIECES = 400_000
 
-
-def glued(added_tokens: list[str]) -> re.Pattern:
-    """Finds what keeps a text from being cut: a space between white space, or
-    one of the tokenizer's added tokens, which it looks for first."""
-    return re.compile("|".join([r"\s \s", r"\s \Z", *map(re.escape, added_tokens)]))
+# Most texts have no space before white space; only others need the full look.
+SPACED = re.compile(r" (?:\s|\Z)")
+GLUED = re.compile(r"\s \s|\s \Z")
 
 
 def added_tokens(tokenizer_file: str) -> dict[str, int]:
@@ -25,31 +30,35 @@ def added_tokens(tokenizer_file: str) -> dict[str, int]:
         return {t["content"]: t["id"] for t in json.load(f)["added_tokens"]}
 
 
-class Numbering(dict):
-    """Numbers its keys in the order in which they are first looked up."""
+def cut(text: str, added: list[str]) -> list[str]:
+    """Keys of the pieces of a text, in order. A text that holds one of the
+    ``added`` tokens, which a tokenizer looks for first, stays whole."""
+    if (SPACED.search(text) and GLUED.search(text)) or any(token in text for token in added):
+        return [" " + text]
+    keys = text.split(" ")
+    keys[0] = " " + keys[0]
+    return keys
 
-    def __missing__(self, key: str) -> int:
-        self[key] = n = len(self)
-        return n
 
+def piece(key: str) -> str:
+    """The piece that a key stands for."""
+    return key[1:] if key[:1] == " " else " " + key
 
-def cut(text: str, whole: re.Pattern) -> list[str]:
-    """Pieces that encode independently; joined they are the text. A text in
-    which ``whole`` is found is one piece."""
-    if whole.search(text):
-        return [text]
-    first, *rest = text.split(" ")
-    return [first, *[" " + piece for piece in rest]]
 
-
-def encode_pieces(texts: list[str | None], encode, whole: re.Pattern) -> list[bytes]:
+def encode_pieces(
+    texts: list[str | None], encode: Callable[[list[str]], list[bytes]], added: list[str], known: dict[str, bytes]
+) -> list[bytes]:
     """The ids of each text as little-endian unsigned 32-bit integers.
 
     ``encode`` takes a list of distinct pieces and returns the bytes of each.
-    A null text encodes like an empty one.
+    ``known`` holds the first ``KEPT_PIECES`` pieces that were met, by key, for
+    later calls. A null text encodes like an empty one.
     """
-    numbers = Numbering()
-    cuts = [list(map(numbers.__getitem__, cut(text or "", whole))) for text in texts]
-    found = encode(list(numbers))
-    return [b"".join(map(found.__getitem__, c)) for c in cuts]
-
+    cuts = [cut(text or "", added) for text in texts]
+    new = list(set(chain.from_iterable(cuts)).difference(known))
+    room = max(0, KEPT_PIECES - len(known))
+    known.update(zip(new, encode(list(map(piece, new)))))
+    found = [b"".join(map(known.__getitem__, keys)) for keys in cuts]
+    for key in new[room:]:
+        del known[key]
+    return found

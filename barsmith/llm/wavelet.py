@@ -21,14 +21,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from barsmith.llm.common import arrow_schema, map_batches, read_table
-from barsmith.llm.pieces import added_tokens, encode_pieces, glued
+from barsmith.llm.pieces import added_tokens, encode_pieces
 from barsmith.plans.common import fresh_dir
 
 RANK_BITS = 512
 BLOCK_TOKENS = 1 << 20
 SHARD_CHARS = 16_000_000
 JOINED_PIECES = 200
-KEPT_PIECES = 300_000
 ROWS = 2_000
 
 BLOCK_SCHEMA = (
@@ -51,12 +50,14 @@ class WaveletMatrix:
         """The highest bit comes first; each plane orders the next one by its
         bit, zeros before ones."""
         planes, ranks = [], []
-        level = ids
-        for bit in range(max(1, int(ids.max(initial=0)).bit_length()) - 1, -1, -1):
-            ones = (level >> bit) & 1 != 0
-            planes.append(np.packbits(ones, bitorder="little").tobytes())
-            counts = np.add.reduceat(ones, np.arange(0, len(ones), RANK_BITS), dtype=np.int64) if len(ones) else []
-            ranks.append(np.concatenate(([0], np.cumsum(counts))).astype("<u4").tobytes())
+        highest = int(ids.max(initial=0))
+        level = ids.astype(np.min_scalar_type(highest))
+        for bit in range(max(1, highest.bit_length()) - 1, -1, -1):
+            ones = (level & level.dtype.type(1 << bit)).astype(bool)
+            plane = np.packbits(ones, bitorder="little")
+            planes.append(plane.tobytes())
+            counts = np.bitwise_count(np.pad(plane, (0, -len(plane) % (RANK_BITS // 8)))).reshape(-1, RANK_BITS // 8)
+            ranks.append(np.concatenate(([0], np.cumsum(counts.sum(1, dtype=np.int64)))).astype("<u4").tobytes())
             level = np.concatenate((level[~ones], level[ones]))
         return cls(len(ids), planes, ranks)
 
@@ -123,22 +124,22 @@ class WaveletMatrix:
 
     def decode(self) -> np.ndarray:
         """All values in order, as unsigned 32-bit integers."""
-        level = np.zeros(self.n, np.uint32)
+        level = np.zeros(self.n, np.uint16 if len(self.planes) <= 16 else np.uint32)
         for plane, zeros, bit in zip(self.planes[::-1], self.zeros[::-1], range(len(self.planes))):
             ones = np.unpackbits(plane, count=self.n, bitorder="little").view(bool)
             upper = np.empty_like(level)
             upper[~ones] = level[:zeros]
-            upper[ones] = level[zeros:] | np.uint32(1 << bit)
+            upper[ones] = level[zeros:] | level.dtype.type(1 << bit)
             level = upper
-        return level
+        return level.astype("<u4")
 
 
 class LibraryEncoder:
     """Encodes pieces with the ``tokenizers`` library.
 
-    Single words, each after a space, are encoded many at a time as one text
-    and told apart by their lengths. The ids of the first ``KEPT_PIECES``
-    pieces that a process meets are kept for later batches.
+    Pieces that start with a space and hold no white space at either end
+    otherwise are encoded many at a time as one text and told apart by their
+    lengths. ``known`` keeps the ids of pieces for later batches.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -152,34 +153,27 @@ class LibraryEncoder:
             self.sizes[i] = len(token)
         self.known: dict[str, bytes] = {}
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4")
-
     def __call__(self, pieces: list[str]) -> list[bytes]:
-        found = [self.known.get(piece) for piece in pieces]
-        words = []
-        for i, piece in enumerate(pieces):
-            if found[i] is None:
-                if piece[:1] == " " and piece[1:].split() == [piece[1:]]:
-                    words.append(i)
-                else:
-                    found[i] = self._ids(piece).tobytes()
-        groups = [words[i : i + JOINED_PIECES] for i in range(0, len(words), JOINED_PIECES)]
-        for first in range(0, len(groups), JOINED_PIECES):
-            some = groups[first : first + JOINED_PIECES]
-            texts = ["".join([pieces[i] for i in group]) for group in some]
-            for group, encoded in zip(some, self.library.encode_batch_fast(texts, add_special_tokens=False)):
-                self._part(pieces, group, np.array(encoded.ids, "<u4"), found)
-        return found
-
-    def _part(self, pieces: list[str], group: list[int], ids: np.ndarray, found: list[bytes | None]) -> None:
-        ends = np.cumsum([len(pieces[i].encode()) for i in group])
-        cuts = (np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 1).tolist()
+        joins = [len(p) > 1 and p[0] == " " and p[1:].strip() == p[1:] for p in pieces]
+        words = [p for p, join in zip(pieces, joins) if join]
+        texts = ["".join(words[i : i + JOINED_PIECES]) for i in range(0, len(words), JOINED_PIECES)]
+        together = iter(self._parts(texts, [len(word.encode()) for word in words]))
+        alone = iter(self._encode([p for p, join in zip(pieces, joins) if not join]))
+        return [next(together) if join else next(alone).tobytes() for join in joins]
+
+    def _encode(self, texts: list[str]) -> Iterator[np.ndarray]:
+        for i in range(0, len(texts), JOINED_PIECES):
+            for encoded in self.library.encode_batch_fast(texts[i : i + JOINED_PIECES], add_special_tokens=False):
+                yield np.array(encoded.ids, "<u4")
+
+    def _parts(self, texts: list[str], lengths: list[int]) -> list[bytes]:
+        """The ids of consecutive parts of all texts, given by their bytes."""
+        if not texts:
+            return []
+        ids = np.concatenate(list(self._encode(texts)))
+        cuts = (4 * np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum(lengths)) + 4).tolist()
         packed = ids.tobytes()
-        for i, start, end in zip(group, [0, *cuts], cuts):
-            found[i] = packed[4 * start : 4 * end]
-            if len(self.known) < KEPT_PIECES:
-                self.known[pieces[i]] = found[i]
+        return [packed[start:end] for start, end in zip([0, *cuts], cuts)]
 
 
 @lru_cache(1)
@@ -191,12 +185,13 @@ def encoded_documents(docs: DataFrame, tokenizer_file: str, end_id: int, cuts: l
     """``(shard, doc_id, n_tokens, ids)``: the compressed ids of every whole
     text, each followed by ``end_id``. ``cuts`` holds the last ``doc_id`` of every
     shard but the last. ``tokenizer_file`` must exist on every machine."""
-    whole = glued(list(added_tokens(tokenizer_file)))
+    added = list(added_tokens(tokenizer_file))
     end = np.array([end_id], "<u4").tobytes()
 
     def step(rows: dict[str, list]) -> dict[str, list]:
         pack = zstandard.ZstdCompressor(level=1).compress
-        ids = [x + end for x in encode_pieces(rows["text"], library_encoder(tokenizer_file), whole)]
+        encoder = library_encoder(tokenizer_file)
+        ids = [x + end for x in encode_pieces(rows["text"], encoder, added, encoder.known)]
         return {
             "shard": [len(cuts) if d is None else bisect_left(cuts, d) for d in rows["doc_id"]],
             "doc_id": rows["doc_id"],

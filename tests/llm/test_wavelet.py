@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from barsmith.llm import wavelet
-from barsmith.llm.pieces import added_tokens, cut, encode_pieces, glued
+from barsmith.llm.pieces import added_tokens, cut, encode_pieces, piece
 from barsmith.llm.wavelet import WaveletMatrix, library_encoder, read_token_shards, write_token_shards
 
 
@@ -42,10 +42,11 @@ def test_matrix_against_a_list(values, wanted):
 @given(st.text(alphabet=st.sampled_from(" \n\t  \x1c'sab1é漢!<|>"), max_size=40))
 @settings(max_examples=300, deadline=None)
 def test_pieces_encode_like_whole_texts(library, encoder, text):
-    whole_texts = glued(["<|endoftext|>"])
-    assert "".join(cut(text, whole_texts)) == text
+    assert "".join(map(piece, cut(text, ["<|endoftext|>"]))) == text
     whole = library.encode(text, add_special_tokens=False).ids
-    (ids,) = encode_pieces([text], encoder, whole_texts)
+    known = {}
+    (ids,) = encode_pieces([text], encoder, ["<|endoftext|>"], known)
+    assert encode_pieces([text], lambda new: [], ["<|endoftext|>"], known) == [ids]
     assert list(struct.unpack(f"<{len(ids) // 4}I", ids)) == whole
 
 
