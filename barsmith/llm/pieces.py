@@ -17,7 +17,7 @@ import re
 from collections.abc import Callable
 from itertools import chain
 
-KEPT_PIECES = 400_000
+KEPT_PIECES = 800_000
 
 # Most texts have no space before white space; only others need the full look.
 SPACED = re.compile(r" (?:\s|\Z)")
