@@ -49,6 +49,15 @@ def late_trade_bars(
     return finish_bars(states, keys, extra=[F.lit(True).alias("is_late")])
 
 
+def late_arrival_bars(labelled: DataFrame, keys: Sequence[str] = ("symbol",), grace="4 seconds", order_by="seq") -> DataFrame:
+    """Late-only bars as a live job emits them: one per series, window and
+    arrival time of late trades, stamped with that time. ``labelled`` trades
+    carry their ``window_end``."""
+    g = [*keys, "window_end", "arrival_ts"]
+    states = labelled.where(~on_time(grace)).groupBy(*g).agg(*state_aggregates(order_by))
+    return stamp_bars(states.select(*g, *measure_columns()), processing=F.col("arrival_ts")).drop("arrival_ts")
+
+
 def revised_bars(
     trades: DataFrame,
     keys: Sequence[str] = ("symbol",),

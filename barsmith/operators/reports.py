@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barsmith.functions.columns import micros_between, plus, window_end
+from barsmith.functions.columns import is_buy, micros_between, plus, utc_wall_time, window_end
 
 
 def trade_redeliveries(history: DataFrame) -> DataFrame:
@@ -194,3 +194,54 @@ def assign_window(trades: DataFrame, width="1 minute") -> DataFrame:
     """Every trade with the end of its window; null when the time is null."""
     return trades.select("seq", "symbol", "timestamp", window_end("timestamp", width).alias("window_end"))
 
+
+
+def first_deliveries(history: DataFrame) -> DataFrame:
+    """The row with the least ``seq`` of each exchange match id."""
+    first = Window.partitionBy("trdMatchID").orderBy("seq")
+    return history.withColumn("_r", F.row_number().over(first)).where(F.col("_r") == 1).drop("_r")
+
+
+def daily_market_report(history: DataFrame) -> DataFrame:
+    """Per symbol and UTC day: prices, volume, average price, share of buys,
+    active minutes and realised volatility.
+
+    Rows without a trade time or without a positive price and size are left
+    out; of the others, each exchange match id counts once. Volatility is the
+    square root of the sum of squared log ratios of successive minutes' last
+    prices. Trades are summed up per minute first, so only minutes are ordered.
+    """
+    columns = ["trdMatchID", "symbol", "seq", "timestamp", "side", "size", "price"]
+    valid = history.where((F.col("price") > 0) & (F.col("size") > 0) & F.col("timestamp").isNotNull()).select(*columns)
+    minutes = (
+        first_deliveries(valid)
+        .groupBy("symbol", window_end("timestamp", "1 minute").alias("_end"))
+        .agg(
+            F.count("*").alias("trades"),
+            F.sum("size").alias("volume"),
+            F.sum(F.col("price") * F.col("size")).alias("_paid"),
+            F.sum(F.when(is_buy(), F.col("size")).otherwise(0)).alias("_bought"),
+            F.min("seq").alias("_first"),
+            F.max("seq").alias("_last"),
+            F.min_by("price", "seq").alias("open"),
+            F.max("price").alias("high"),
+            F.min("price").alias("low"),
+            F.max_by("price", "seq").alias("close"),
+        )
+        .withColumn("day", F.to_date(utc_wall_time(F.timestamp_micros(F.unix_micros("_end") - 1))))
+    )
+    before = F.lag("close").over(Window.partitionBy("symbol", "day").orderBy("_end"))
+    days = minutes.withColumn("_change", F.ln(F.col("close") / before)).groupBy("symbol", "day")
+    volume = F.sum("volume")
+    return days.agg(
+        F.sum("trades").alias("trades"),
+        volume.cast("long").alias("volume"),
+        (F.sum("_paid") / volume).alias("vwap"),
+        (F.sum("_bought") / volume).alias("buy_share"),
+        F.min_by("open", "_first").alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", "_last").alias("close"),
+        F.count("*").alias("active_minutes"),
+        F.sqrt(F.coalesce(F.sum(F.col("_change") * F.col("_change")), F.lit(0.0))).alias("volatility"),
+    )

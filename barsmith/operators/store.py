@@ -3,10 +3,12 @@ rule checks, merges and reconciliation with recomputed bars."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barsmith.functions.columns import utc_wall_time
+from barsmith.functions.columns import plus, to_micros, utc_wall_time
+from barsmith.operators.bars import stamp_bars
+from barsmith.operators.gaps import fill_gaps
 from barsmith.schemas import MEASURES, STORE_COLUMNS
 
 STORE_KEY = ["symbol", "timestamp"]
@@ -106,3 +108,59 @@ def reconcile(store: DataFrame, recomputed: DataFrame, first_end, last_end) -> D
         .otherwise(F.lit("differ"))
     )
     return agg.select(*STORE_KEY, "stored_rows", status.alias("status"), "trades_stored", "trades_recomputed")
+
+
+def _as_written() -> list[str]:
+    """Columns that put the rows of a key in the order they were written, ties
+    by all other columns."""
+    return ["processing_timestamp", *[c for c in STORE_COLUMNS if c != "processing_timestamp"]]
+
+
+def consolidate_store(store: DataFrame) -> DataFrame:
+    """One bar per ``(symbol, timestamp)``: copies dropped and the rows that
+    hold trades merged in the order they were written, so late-only bars join
+    their minute. A key without trades keeps its first row. Consolidating the
+    result again changes nothing."""
+    by_key = Window.partitionBy(*STORE_KEY).orderBy(*_as_written())
+    ranked = store.select(*STORE_COLUMNS).distinct().withColumn("_rank", F.row_number().over(by_key))
+    traded, bought, sold = F.col("trades") > 0, F.col("buys") > 0, F.col("sells") > 0
+
+    def merged(name: str):
+        side = bought & traded if "buy" in name else sold & traded if "sell" in name else traded
+        rank = F.when(side, F.col("_rank"))
+        if name in ("trades", "buys", "sells", "buy_volume", "sell_volume"):
+            return F.sum(F.when(traded, F.col(name)))
+        if name.endswith("high"):
+            found = F.max(F.when(side, F.col(name)))
+        elif name.endswith("low"):
+            found = F.min(F.when(side, F.col(name)))
+        elif name.endswith("open") or name.startswith("timestamp_tf"):
+            found = F.min_by(name, rank)
+        else:
+            found = F.max_by(name, rank)
+        return F.coalesce(found, F.lit(-1.0)) if name.startswith(("buy_", "sell_")) else found
+
+    values = [c for c in STORE_COLUMNS if c not in STORE_KEY]
+    any_trades = F.max(traded)
+    columns = [F.when(any_trades, merged(c)).otherwise(F.min_by(c, "_rank")).alias(c) for c in values]
+    return ranked.groupBy(*STORE_KEY).agg(*columns).select(*STORE_COLUMNS)
+
+
+def missing_bars(store: DataFrame, bars: DataFrame, clock, width="1 minute", grace="4 seconds") -> DataFrame:
+    """The rows that bring the bar table up to ``clock``: per symbol, one for
+    every window that closed since its last stored bar, or since its first bar
+    if nothing is stored. Windows without a bar in ``bars`` carry the bar
+    before them. Once they are stored, nothing is missing."""
+    last = Window.partitionBy("symbol").orderBy(F.desc("timestamp"), *_as_written())
+    stored = store.withColumn("_r", F.row_number().over(last)).where(F.col("_r") == 1)
+    us = F.unix_micros("timestamp")
+    seeds = stored.select(
+        "symbol", F.timestamp_micros(us - F.pmod(us, F.lit(to_micros(width)))).alias("window_end"), *MEASURES, F.lit(True).alias("_stored")
+    )
+    ends = stored.select(F.col("symbol").alias("_of"), F.col("timestamp").alias("_until"))
+    closed = bars.where(plus("window_end", grace) <= F.lit(clock))
+    is_known = F.col("symbol").eqNullSafe(F.col("_of")) & (F.col("window_end") <= F.col("_until"))
+    fresh = closed.join(ends, is_known, "left_anti").select("symbol", "window_end", *MEASURES, F.lit(False).alias("_stored"))
+    until = F.timestamp_micros(F.unix_micros(F.lit(clock)) - F.lit(to_micros(grace)))
+    filled = fill_gaps(seeds.unionByName(fresh), ("symbol",), width, until=until, extra=["_stored"])
+    return stamp_bars(filled.where(~F.col("_stored") | F.col("is_filled")), grace=grace).select(*STORE_COLUMNS)

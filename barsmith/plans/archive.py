@@ -13,6 +13,7 @@ from barsmith.operators import closing as C
 from barsmith.operators import gaps as G
 from barsmith.operators import reports as R
 from barsmith.operators.feed import carried_final_bars, live_bar_feed, running_bars
+from barsmith.operators.volume import volume_bars as bars_by_volume
 from barsmith.plans.common import fresh_dir, history, trades
 from barsmith.sinks.files import write_lines
 from barsmith.schemas import BAR_COLUMNS, MEASURES
@@ -114,12 +115,8 @@ def bars_from_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute bars counting each exchange match id once: the row with the
     least ``seq`` of each match id stands for it."""
-    from pyspark.sql import Window
-
     h = history(spark, data_dir).select("trdMatchID", "symbol", "seq", "timestamp", "side", "size", "price")
-    first = Window.partitionBy("trdMatchID").orderBy("seq")
-    kept = h.withColumn("_r", F.row_number().over(first)).where(F.col("_r") == 1).drop("_r", "trdMatchID")
-    return B.trade_bars(kept, SYMBOL, "1 minute")
+    return B.trade_bars(R.first_deliveries(h), SYMBOL, "1 minute")
 
 
 def deadline_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,3 +195,13 @@ def grace_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_top_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five symbols with the most traded size in each hour."""
     return R.top_symbols_by_hour(trades(spark, data_dir))
+
+
+def daily_market_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol and day: prices, volume, average price, buying pressure, activity and volatility."""
+    return R.daily_market_report(history(spark, data_dir))
+
+
+def volume_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars of 100,000 contracts per symbol, so busy periods get more bars than quiet ones."""
+    return bars_by_volume(history(spark, data_dir).select("symbol", "seq", "timestamp", "side", "size", "price"))

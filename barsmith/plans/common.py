@@ -7,6 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barsmith.sinks.jdbc import JdbcBarSink
 from barsmith.sources.archive import history_trades, read_bar_store, read_trade_history
 from barsmith.sources.topic import read_topic_dump
 
@@ -57,3 +58,9 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def memory_sink(spark: SparkSession, name: str) -> JdbcBarSink:
+    """A relational bar table in an embedded database, which only this process sees."""
+    url = f"jdbc:derby:memory:{name}_{uuid.uuid4().hex[:10]};create=true"
+    return JdbcBarSink(spark, url, properties={"driver": "org.apache.derby.jdbc.EmbeddedDriver"})

@@ -62,12 +62,13 @@ def reject_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strict_message_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic record, accepted or not under strict decoding that also refuses unknown fields."""
-    return T.strict_check(decoded(spark, data_dir, strict=True))
+    # Copies are dropped after parsing, so that no payload is shuffled.
+    return T.strict_check(T.parse_records(records(spark, data_dir), strict=True)).dropDuplicates(["partition", "offset"])
 
 
 def message_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accepted message with trades and its event time, the greatest trade time it holds."""
-    return T.message_event_times(decoded(spark, data_dir))
+    return T.message_event_times(T.parse_records(records(spark, data_dir))).dropDuplicates(["partition", "offset"])
 
 
 def replay_topic_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,9 +14,9 @@ Folders under ``out``:
 * ``states/batch_id=N``: partial states of on-time and late trades.
 * ``clock/batch_id=N``: the greatest record time seen in the batch, which
   stands for the clock when replaying a dump.
-* ``final/batch_id=N``, ``text/batch_id=N``, ``feed/batch_id=N``: bars that
-  closed during the batch, their text lines and the topic records of the
-  running and final bars, when delivery is on.
+* ``final/batch_id=N``, ``text/batch_id=N``, ``feed/batch_id=N``: bars emitted
+  during the batch (closed, carried and late-only ones), their text lines and
+  the topic records of the running and emitted bars, when delivery is on.
 
 A batch folder is the only thing the job ever replaces: the same batch id,
 written again when Spark replays that batch.
@@ -35,6 +35,7 @@ from barsmith.functions.columns import plus, to_micros, window_end
 from barsmith.functions.measures import combine_states, measure_columns, merge_aggregates, state_aggregates, state_struct
 from barsmith.functions.render import bar_text
 from barsmith.operators.bars import stamp_bars
+from barsmith.operators.closing import late_arrival_bars
 from barsmith.operators.gaps import fill_gaps
 from barsmith.operators.running import running_states
 from barsmith.schemas import MEASURES, STORE_COLUMNS
@@ -153,9 +154,8 @@ class LiveBarJob:
         if before is not None:
             starts.append(before - _timedelta(self.grace) - _timedelta(self.width))
         policy = "revise" if self.late == "revise" else "separate"
-        bars = final_bars(spark, self.out, self.keys, self.width, self.grace, up_to_batch=batch_id, late=policy)
-        if starts:
-            bars = bars.where(F.col("window_end") >= F.lit(min(starts)))
+        since = min(starts) - dt.timedelta(microseconds=1) if starts else None
+        bars = final_bars(spark, self.out, self.keys, self.width, self.grace, up_to_batch=batch_id, late=policy, since=since)
         merge_bar_table(spark, self.store_path, bars.select(*STORE_COLUMNS), self._path("store_staging", batch_id))
         spark.createDataFrame([(int(batch_id),)], "batch_id long").write.mode("overwrite").parquet(marker)
 
@@ -167,21 +167,20 @@ class LiveBarJob:
             return None
 
     def _deliver(self, spark: SparkSession, labelled: DataFrame, batch_id: int) -> None:
-        """Bars whose deadline the clock passed during this batch, and the
+        """Bars whose deadline the clock passed during this batch, carried bars
+        included, the late-only bars of trades that arrived in it, and the
         running bar of every trade of the batch, seeded with the states that
-        earlier batches logged for the same windows."""
+        earlier batches logged for the same windows. An on-time trade that is
+        read after its bar was delivered counts in :func:`final_bars` only."""
         g = [*self.keys, "window_end"]
         before = self._clock_before(spark, batch_id)
-        now = spark.read.parquet(self._path("clock", batch_id)).collect()[0][0]
-        log = logged_states(spark, self.out, batch_id)
-        timely = log.where(~F.col("is_late"))
-        deadline = plus("window_end", self.grace)
-        closing = timely.where(deadline <= F.lit(now))
-        if before is not None:
-            closing = closing.where(deadline > F.lit(before))
-        final = stamp_bars(
-            closing.groupBy(*g).agg(*merge_aggregates()).select(*g, *measure_columns()), grace=self.grace
-        )
+        now = stream_clock(spark, self.out, batch_id)
+        since = None if before is None else before - _timedelta(self.grace)
+        closed = final_bars(spark, self.out, self.keys, self.width, self.grace, up_to_batch=batch_id, since=since)
+        final = closed.where(plus("window_end", self.grace) <= F.lit(now)).withColumn("is_late", F.lit(False))
+        if self.late == "separate":
+            late = late_arrival_bars(labelled, self.keys, self.grace, "arrival_order")
+            final = final.unionByName(late.withColumns({"is_filled": F.lit(False), "is_late": F.lit(True)}))
         final.write.mode("overwrite").parquet(self._path("final", batch_id))
         final = spark.read.parquet(self._path("final", batch_id))
         final.select(bar_text().alias("value")).write.mode("overwrite").text(self._path("text", batch_id))
@@ -196,7 +195,8 @@ class LiveBarJob:
         running = running_states(labelled.select(*g, "arrival_order", "timestamp", "side", "size", "price"), self.keys, self.width, "arrival_order", labelled=True)
         running = running.select(*g, state_struct().alias("_cur")).join(seed, same, "left")
         running = running.select(*g, *combine_states("_seed", "_cur")).select(*g, *measure_columns())
-        feed = running.withColumn("is_final", F.lit(False)).unionByName(final.select(*g, *MEASURES).withColumn("is_final", F.lit(True)))
+        emitted = final.select(*g, *MEASURES, "processing_timestamp", F.lit(True).alias("is_final"))
+        feed = emitted.unionByName(running.withColumn("is_final", F.lit(False)), allowMissingColumns=True)
         bar_feed_records(feed, self.keys, self.grace).write.mode("overwrite").parquet(self._path("feed", batch_id))
 
 
@@ -270,20 +270,31 @@ def final_bars(
     grace="4 seconds",
     up_to_batch: int | None = None,
     late: str = "separate",
+    since: dt.datetime | None = None,
 ) -> DataFrame:
     """The job's final bars: per series, one bar per window with on-time
     trades (merged over all batches, or those up to ``up_to_batch``), and
     after the series' first bar a flat carried bar for every idle window whose
     deadline the clock has passed. With ``late="revise"`` a window's bar also
-    holds its late trades within the retention (its last revision)."""
+    holds its late trades within the retention (its last revision).
+
+    With ``since``, only windows that end after it are returned; of the earlier
+    ones, only each series' last bar is rebuilt, to carry it on."""
     keys = list(keys)
     g = [*keys, "window_end"]
     logged = logged_states(spark, out, up_to_batch)
     states = logged.where(F.col("kept")) if late == "revise" else logged.where(~F.col("is_late"))
+    if since is not None:
+        earlier = states.where(F.col("window_end") <= F.lit(since))
+        last = earlier.groupBy(*keys).agg(F.max("window_end").alias("window_end")).select(*[F.col(c).alias(f"_of_{c}") for c in g])
+        earlier = earlier.join(last, [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in g], "left_semi")
+        states = states.where(F.col("window_end") > F.lit(since)).unionByName(earlier)
     bars = states.groupBy(*g).agg(*merge_aggregates()).select(*g, *measure_columns())
     clock = stream_clock(spark, out, up_to_batch)
     until = F.timestamp_micros(F.unix_micros(F.lit(clock)) - F.lit(to_micros(grace)))
     filled = fill_gaps(bars, keys, width, until=until)
+    if since is not None:
+        filled = filled.where(F.col("window_end") > F.lit(since))
     due = plus("window_end", grace) <= F.lit(clock)
     return stamp_bars(filled.where(~F.col("is_filled") | due), grace=grace)
 
