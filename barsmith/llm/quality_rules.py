@@ -8,6 +8,7 @@ document and stored; cutoffs come from counts over labelled documents.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import log, log1p
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,42 +104,67 @@ def binomial_tail(n: Column, k: Column, p: float) -> Column:
     return F.when(k >= n, F.lit(1.0)).otherwise(terms["sum"])
 
 
+def doubt_per_stratum(sizes: list[int], limit: float, doubt: float) -> float:
+    """``doubt`` shared among those strata alone whose number of good documents,
+    out of ``sizes``, can prove anything at such a share."""
+    able = lambda share: sum(n * log1p(-limit) <= log(share) for n in sizes)
+    return next(doubt / m for m in range(1, len(sizes) + 2) if able(doubt / m) <= m)
+
+
 def safe_cutoffs(
     good: DataFrame, stratum: str, rules: tuple[Rule, ...] = RULES, limit: float = 0.02, doubt: float = 0.05
 ) -> DataFrame:
-    """``(stratum, <rule name>...)``: per stratum the strictest cutoff of each
-    rule proven to reject few good documents; null where none is proven.
+    """``(stratum, max_<rule name>...)``: per stratum the strictest cutoffs
+    proven to reject few good documents; null, or no row, where none is proven.
 
     ``good`` holds the measures of labelled good documents. With chance
-    ``1 - doubt`` over the labels drawn, every cutoff chosen rejects at most
-    ``limit / len(rules)`` of the good documents of its stratum, so that all
-    rules together reject at most ``limit``. A cutoff is proven by the exact
-    binomial tail of the good documents it rejects, and ``doubt`` is shared
-    among all cutoffs tried in all strata (Bonferroni). A null stratum is one
-    of its own.
+    ``1 - doubt`` over the labels drawn, the cutoffs of each stratum together
+    reject at most ``limit`` of its good documents. A null stratum is one of
+    its own.
+
+    Cutoffs are tightened in a fixed order, all rules from their loosest to
+    their strictest. A step is proven by the exact binomial tail of the good
+    documents that all cutoffs then reject. As only the first step beyond the
+    limit can be proven wrongly, steps share no doubt. A rule whose step fails
+    stays as it is, and the others go on with the doubt divided by ten times the
+    number of steps, which covers every place where a step can fail. At the
+    default limit and doubt, about 220 good documents in each of four strata
+    are enough for a cutoff.
     """
-    tried = [(rule.name, rule.measure, float(c)) for rule in rules for c in rule.grid]
-    counts = good.groupBy(F.col(stratum).alias("stratum")).agg(
-        F.count("*").alias("n"),
-        *[F.count_if(F.expr(f"{m} > {c}")).alias(f"k{i}") for i, (_, m, c) in enumerate(tried)],
+    grids = [sorted(map(float, rule.grid)) for rule in rules]
+    order = sorted((len(grid) - at, i, at) for i, grid in enumerate(grids) for at in range(len(grid)))
+    steps = F.array(*[F.struct(F.lit(i).alias("rule"), F.lit(at).alias("at")) for _, i, at in order])
+    # A document's level under a rule is the number of cutoffs it exceeds.
+    levels = F.array(
+        *[sum((F.expr(f"if({r.measure} > {c}, 1, 0)") for c in grid), F.lit(0)) for r, grid in zip(rules, grids)]
     )
-    strata = max(1, good.select(stratum).distinct().count())
-    trials = F.explode(
-        F.array(
-            *[
-                F.struct(F.lit(name).alias("rule"), F.lit(c).alias("cutoff"), F.col(f"k{i}").alias("k"))
-                for i, (name, _, c) in enumerate(tried)
-            ]
+    alike = good.groupBy(F.col(stratum).alias("stratum"), levels.alias("levels")).agg(F.count("*").alias("n"))
+    counts = alike.groupBy("stratum").agg(F.sum("n").alias("n"), F.collect_list(F.struct("levels", "n")).alias("alike"))
+    share = doubt_per_stratum([r.n for r in counts.select("n").collect()], limit, 0.9 * doubt)
+
+    def state(cuts: Column, stopped: Column) -> Column:
+        return F.struct(cuts.alias("cuts"), stopped.alias("stopped"))
+
+    def tighten(now: Column, step: Column) -> Column:
+        cuts = F.transform(now["cuts"], lambda at, i: F.when(i == step["rule"], step["at"]).otherwise(at))
+        over = F.filter(
+            "alike", lambda group: F.exists(F.zip_with(group["levels"], cuts, lambda level, at: level > at), lambda x: x)
         )
-    )
-    proven = (
-        counts.select("stratum", "n", trials.alias("trial"))
-        .select("stratum", "n", "trial.*")
-        .where(binomial_tail(F.col("n"), F.col("k"), limit / len(rules)) <= doubt / (strata * len(tried)))
-    )
-    return proven.groupBy("stratum").agg(
-        *[F.min(F.when(F.col("rule") == r.name, F.col("cutoff"))).alias(f"max_{r.name}") for r in rules]
-    )
+        rejected = F.aggregate(over, F.lit(0).cast("long"), lambda total, group: total + group["n"])
+        allowed = share * F.pow(F.lit(0.1 / len(order)), F.size(now["stopped"]))
+        return (
+            F.when(F.array_contains(now["stopped"], step["rule"]), now)
+            .when(binomial_tail(F.col("n"), rejected, limit) <= allowed, state(cuts, now["stopped"]))
+            .otherwise(state(now["cuts"], F.array_append(now["stopped"], step["rule"])))
+        )
+
+    start = state(F.array(*[F.lit(len(grid)) for grid in grids]), F.array().cast("array<int>"))
+    # The generator keeps Spark from repeating the search for every cutoff.
+    found = counts.select("stratum", F.explode(F.array(F.aggregate(steps, start, tighten)["cuts"])).alias("cuts"))
+    names = [f"max_{rule.name}" for rule in rules]
+    return found.select(
+        "stratum", *[F.get(F.array(*map(F.lit, grid)), F.col("cuts")[i]).alias(n) for i, (n, grid) in enumerate(zip(names, grids))]
+    ).dropna("all", subset=names)
 
 
 def judge(
@@ -149,15 +175,15 @@ def judge(
 
     A document fails the base rules with fewer than 50 words or with over half
     its words in repeated windows. Others are kept unless a measure exceeds
-    the cutoff proven for their stratum. ``labels (doc_id, quality)`` names
-    good documents by ``quality`` 1; without enough of them a stratum has no
-    cutoffs and keeps whatever passes the base rules. Repeated labels of a
-    document count once, good if any says so.
+    the cutoff proven for their stratum on good documents that pass the base
+    rules. ``labels (doc_id, quality)`` names good documents by ``quality`` 1;
+    without enough of them a stratum has no cutoffs and keeps whatever passes
+    the base rules. Repeated labels of a document count once, good if any says so.
     """
     measured = stored(text_measures(docs), "measures")
     good = labels.where("quality = 1").select("doc_id").distinct()
-    cutoffs = safe_cutoffs(measured.where("n_words > 0").join(good, "doc_id", "left_semi"), stratum, rules, limit)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    cutoffs = safe_cutoffs(measured.where(~failed).join(good, "doc_id", "left_semi"), stratum, rules, limit)
     over = [F.coalesce(F.expr(f"{r.measure} > max_{r.name}"), F.lit(False)) for r in rules]
     exceeds = over[0]
     for one in over[1:]:

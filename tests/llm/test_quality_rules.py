@@ -53,6 +53,21 @@ def test_cutoffs_stay_within_the_limit(spark):
     assert strict == {"many": 30.0, None: 10.0}
 
 
+def test_few_labels_prove_cutoffs(spark):
+    rules = (Rule("symbols", "s", (0.1, 0.4)), Rule("long_words", "w", (10, 20)))
+    rows = [("en", 0.0, 5.0)] * 230 + [("de", 0.0, 5.0)] * 230 + [("fi", 0.0, 15.0)] * 1000 + [("zh", 0.0, 40.0)] * 1000
+    good = spark.createDataFrame(rows + [("la", 0.0, 5.0)] * 40, "lang string, s double, w double")
+    got = {r.stratum: (r.max_symbols, r.max_long_words) for r in safe_cutoffs(good, "lang", rules).collect()}
+    assert got == {"en": (0.1, 10.0), "de": (0.1, 10.0), "fi": (0.1, 20.0), "zh": (0.1, None)}
+
+
+def test_cutoffs_together_stay_within_the_limit(spark):
+    rules = (Rule("a", "a", (1,)), Rule("b", "b", (1,)))
+    rows = [(1, 2 * (i % 80 == 0), 2 * (i % 80 == 1)) for i in range(8000)]
+    good = spark.createDataFrame(rows, "kind int, a int, b int")
+    assert [tuple(r) for r in safe_cutoffs(good, "kind", rules).collect()] == [(1, 1.0, None)]
+
+
 def test_judgement(spark):
     clean = " ".join(f"w{i}" for i in range(60))
     noisy = " ".join(f"w{i}$$$" for i in range(60))
