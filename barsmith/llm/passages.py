@@ -4,7 +4,8 @@ Every window of words has an anchor: the short phrase in it with the least
 hash. Equal windows have equal anchors, so only stretches of text around the
 same anchor need comparing. Stretches of the same anchor that are not all equal
 form reference shards; a suffix automaton of each shard tells which of their
-windows repeat.
+windows repeat. An anchor found in too many surroundings for one shard has its
+stretches cut into single windows, each compared with its equals alone.
 """
 
 from __future__ import annotations
@@ -100,6 +101,25 @@ def _all_stretches(docs: DataFrame, window: int, anchor: int) -> DataFrame:
     return map_batches(docs.select("doc", "text"), step, "anchor long, content long, start int, length int, doc long", ROWS)
 
 
+def _single_windows(docs: DataFrame, found: DataFrame, window: int) -> DataFrame:
+    """The windows in the stretches ``found``, as stretches of their own whose
+    anchor is the whole window."""
+    asked = found.groupBy("doc").agg(F.collect_set(F.struct("start", "length")).alias("asked"))
+
+    def step(rows: dict[str, list]) -> dict[str, list]:
+        starts, contents = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for text, asked_ in zip(rows["text"], rows["asked"]):
+            hashes = SpanHashes(split_words(text))
+            starts.append(np.concatenate([np.arange(a["start"], a["start"] + a["length"] - window + 1) for a in asked_]))
+            contents.append(hashes.of(starts[-1], starts[-1] + window).view(np.int64))
+        out = {"anchor": np.concatenate(contents), "start": np.concatenate(starts)}
+        lengths = np.full(len(out["start"]), window)
+        return out | {"content": out["anchor"], "length": lengths, "doc": np.repeat(np.array(rows["doc"], np.int64), [len(x) for x in starts[1:]])}
+
+    cut = asked.join(docs.select("doc", "text"), "doc")
+    return map_batches(cut, step, "anchor long, content long, start int, length int, doc long", ROWS)
+
+
 def _contents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """``wanted (doc, anchor, content, times, start, length)`` with the word
     hashes of each stretch instead of its place."""
@@ -156,17 +176,28 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR)
     in another. Spans may overlap."""
     found = stored(_all_stretches(docs, window, anchor), "stretches")
     anchors = found.groupBy("anchor").agg(
-        F.count("*").alias("n"), (F.min("content") != F.max("content")).alias("mixed")
+        F.count("*").alias("n"),
+        (F.min("content") != F.max("content")).alias("mixed"),
+        (F.sum("length") > SHARD_WORDS).alias("frequent"),
     )
     # Stored on its own, so that the join can split an anchor found very often.
     anchors = stored(anchors.where("n > 1").drop("n"), "anchors")
     repeated = stored(found.join(anchors, "anchor"), "repeated-anchors")
     mixed = repeated.where("mixed")
-    first = F.min(F.struct("doc", "start", "length"))
-    wanted = mixed.groupBy("anchor", "content").agg(F.count("*").alias("times"), first.alias("at"))
-    wanted = wanted.select("anchor", "content", "times", "at.*")
+    contents = mixed.where("frequent").groupBy("anchor", "content").agg(F.max("length").alias("length"))
+    crowded = contents.groupBy("anchor").agg(F.sum("length").alias("words")).where(F.col("words") > SHARD_WORDS)
+    crowded = stored(crowded.select("anchor"), "crowded-anchors")
+    single = stored(_single_windows(docs, mixed.where("frequent").join(crowded, "anchor", "left_semi"), window), "single-windows")
+    shared = mixed.join(crowded, "anchor", "left_anti").select(*single.columns)
+
+    def distinct(rows: DataFrame) -> DataFrame:
+        first = F.min(F.struct("doc", "start", "length"))
+        wanted = rows.groupBy("anchor", "content").agg(F.count("*").alias("times"), first.alias("at"))
+        return wanted.select("anchor", "content", "times", "at.*")
+
+    wanted = distinct(shared).union(distinct(single).where("times > 1"))
     windows = _compare(_contents(docs, wanted), window).where(F.size("starts") > 0)
-    parts = mixed.join(windows, "content").select("doc", F.explode("starts").alias("from"), "start")
+    parts = shared.union(single).join(windows, "content").select("doc", F.explode("starts").alias("from"), "start")
     return (
         repeated.where("not mixed").select("doc", "start", "length")
         .union(parts.select("doc", F.col("start") + F.col("from"), F.lit(window)))

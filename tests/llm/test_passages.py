@@ -4,6 +4,7 @@ import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from barsmith.llm import passages
 from barsmith.llm.automaton import SuffixAutomaton
@@ -57,6 +58,23 @@ def test_small_rows(spark, monkeypatch):
     assert result(docs, 10, 3) == plain(rows, 10)
 
 
+def test_line_in_many_surroundings(spark, monkeypatch):
+    monkeypatch.setattr(passages, "SHARD_WORDS", 200)
+    most, compare = [], passages._compare
+
+    def measured(contents, window):
+        words = contents.groupBy("anchor").agg(F.sum(F.octet_length("words") / 8).alias("n"))
+        most.append(words.agg(F.max("n")).first()[0])
+        return compare(contents, window)
+
+    monkeypatch.setattr(passages, "_compare", measured)
+    line = "all rights reserved by the owners of this text"
+    rows = [(i, " ".join([*(f"a{i}-{j}" for j in range(8)), line, *(f"b{i // 2}-{j}" for j in range(8))])) for i in range(300)]
+    docs = spark.createDataFrame(rows + [(300, rows[7][1])], "doc_id long, text string")
+    assert result(docs, 12, 3) == plain(rows + [(300, rows[7][1])], 12)
+    assert most[0] <= 200
+
+
 def test_odd_table(odd_docs):
     assert result(odd_docs) == plain([(r.doc_id, r.text) for r in odd_docs.collect()], 35)
 
