@@ -26,17 +26,32 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return keyed.join(kept, "row_key", "left_semi").drop("row_key")
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``row_key`` that only equal rows share; ids may be null
+    or repeated."""
+    return docs.withColumn("row_key", F.xxhash64(*docs.columns))
+
+
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates;
-    a row that occurs twice stays once."""
-    first = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns).dropDuplicates()
+    """The document with the smallest id of each group of near duplicates.
+
+    A null id comes after all others, and one of several rows with the smallest
+    id is kept. Different texts with the same id, or without one, are documents
+    of their own."""
+    keyed = with_row_key(docs)
+    groups = near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("row_key"), "component_id").distinct()
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
+    first = keyed.select("row_key", "doc_id").join(groups, "row_key").groupBy("component_id").agg(F.min(order).alias("first"))
+    return keyed.join(first.select("first.row_key"), "row_key", "left_semi").select(docs.columns).dropDuplicates()
 
 
 def drop_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that repeat no benchmark item."""
-    found = benchmark_matches(docs, read_table(spark, data_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    keyed = with_row_key(docs)
+    found = benchmark_matches(keyed.select(F.col("row_key").alias("doc_id"), "text"), read_table(spark, data_dir, "benchmark"))
+    found = found.select(F.col("doc_id").alias("row_key")).distinct()
+    return keyed.join(found, "row_key", "left_anti").select(docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

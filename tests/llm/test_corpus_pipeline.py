@@ -21,6 +21,20 @@ def test_stages_one_by_one(spark, data_root):
     assert docs.where(F.col("text").rlike("[0-9a-f]{24}")).count() == 0
 
 
+def test_null_and_repeated_ids(spark, sf0001):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(80))
+    item = next(r.text for r in spark.read.parquet(f"{sf0001}/benchmark.parquet").collect() if r.text)
+    rows = [(1, text("a")), (2, text("b")), (2, text("a")), (None, text("c")), (None, text("b")), (None, text("d"))]
+    rows += [(None, text("d")), (None, item), (3, text("e")), (3, item)]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    pairs = lambda found: sorted(((r.doc_id or 0, r.text) for r in found.collect()))
+    once = corpus_pipeline.keep_one_of_each(spark, docs, sf0001)
+    kept = [(0, text("c")), (0, text("d")), (1, text("a")), (2, text("b")), (3, text("e"))]
+    assert pairs(once) == sorted([*kept, (3, item)])
+    clean = corpus_pipeline.drop_benchmarks(spark, docs, sf0001)
+    assert pairs(clean) == sorted((i or 0, t) for i, t in rows if t != item)
+
+
 def test_whole_run(spark, sf0001):
     encoded = run(spark, sf0001)
     assert encoded.columns == ["doc_id", "n_tokens", "ids"]
