@@ -97,13 +97,13 @@ def test_running_bars_split_into_chunks_equal_one_window(spark, sample):
 
 
 def test_running_bars_keep_null_keys_and_balance_late_trades(spark):
-    from barsmith.operators.running import _chunk_of
+    from barsmith.operators.running import chunk_of
 
     rows = [(i, None if i % 2 else "S", t(0, 0, 1), "Buy", 1, 1.0) for i in range(1000)] + [(10**9, None, t(0, 0, 2), "Buy", 1, 1.0)]
     trades = spark.createDataFrame(rows, "seq long, symbol string, timestamp timestamp, side string, size long, price double")
     got = {r.seq: r.trades for r in running_states(trades, chunks=10).collect()}
     assert len(got) == 1001 and got[998] == 500 and got[999] == 500 and got[10**9] == 501
-    sizes = [r["count"] for r in _chunk_of(trades, "seq", 10).groupBy("_chunk").count().collect()]
+    sizes = [r["count"] for r in chunk_of(trades, "seq", 10).groupBy("_chunk").count().collect()]
     assert max(sizes) <= 2 * len(rows) / 10
 
 
