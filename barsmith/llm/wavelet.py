@@ -1,26 +1,28 @@
 """Token ids of documents in wavelet matrices, one compressed file per shard.
 
-A shard file is a Parquet file of blocks. A block holds the ids of consecutive
-documents as one bit-plane per id bit, with a count of ones before every
-``RANK_BITS`` bits, so that a token can be read, counted or located without
-decoding the rest.
+A shard file is a Parquet file of blocks, each in a row group of its own. A block
+holds the ids of consecutive documents as one bit-plane per id bit, with a count
+of ones before every ``RANK_BITS`` bits, so that a token can be read, counted or
+located without decoding the rest.
 """
 
 from __future__ import annotations
 
 import os
-from bisect import bisect_left
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-import zstandard
+import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from barsmith.llm.common import arrow_schema, map_batches, read_table
+from barsmith.llm.common import arrow_schema, read_table
 from barsmith.llm.pieces import added_tokens, encode_pieces
 from barsmith.plans.common import fresh_dir
 
@@ -181,76 +183,98 @@ def library_encoder(tokenizer_file: str) -> LibraryEncoder:
     return LibraryEncoder(tokenizer_file)
 
 
-def encoded_documents(docs: DataFrame, tokenizer_file: str, end_id: int, cuts: list[int]) -> DataFrame:
-    """``(shard, doc_id, n_tokens, ids)``: the compressed ids of every whole
-    text, each followed by ``end_id``. ``cuts`` holds the last ``doc_id`` of every
-    shard but the last. ``tokenizer_file`` must exist on every machine."""
-    added = list(added_tokens(tokenizer_file))
-    end = np.array([end_id], "<u4").tobytes()
-
-    def step(rows: dict[str, list]) -> dict[str, list]:
-        pack = zstandard.ZstdCompressor(level=1).compress
-        encoder = library_encoder(tokenizer_file)
-        ids = [x + end for x in encode_pieces(rows["text"], encoder, added, encoder.known)]
-        return {
-            "shard": [len(cuts) if d is None else bisect_left(cuts, d) for d in rows["doc_id"]],
-            "doc_id": rows["doc_id"],
-            "n_tokens": [len(x) // 4 for x in ids],
-            "ids": [pack(x) for x in ids],
-        }
-
-    schema = "shard int, doc_id long, n_tokens long, ids binary"
-    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), step, schema, ROWS)
-
-
 def write_token_shards(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -> None:
-    """Write the token ids of ``docs (doc_id, text)`` in ascending ``doc_id``
-    order as wavelet matrices, one file per shard, into the new folder ``path``.
-
-    Shards are ranges of ``doc_id`` with about equal numbers of documents. A
-    task holds one block at a time: ``BLOCK_TOKENS`` tokens and the rest of the
-    document that reaches that number.
-    """
+    """Write the token ids of ``docs (doc_id, text)``, each followed by ``end_id``,
+    in ascending ``doc_id`` order (null last) as wavelet matrices, one file per
+    shard, into the new folder ``path``.
+
+    Shards are ranges of ``doc_id`` with about equal numbers of documents; one task
+    encodes and writes each. It holds one block at a time: ``BLOCK_TOKENS`` tokens
+    and the rest of the batch that reaches that number. ``tokenizer_file`` must exist
+    on every machine."""
     size = docs.agg(F.sum(F.length("text")), F.count("*")).first()
     shards = max(1, min(int(size[0] or 0) // SHARD_CHARS + 1, size[1]))
-    cuts = []
-    if shards > 1:
-        at = [i / shards for i in range(1, shards)]
-        cuts = sorted(set(docs.agg(F.percentile_approx(F.col("doc_id").cast("long"), at, 20 * shards)).first()[0]))
+    added, end = list(added_tokens(tokenizer_file)), np.array([end_id], "<u4").tobytes()
     arrow = arrow_schema(BLOCK_SCHEMA)
 
-    def block(shard: int, number_: int, offset: int, doc_ids: list[int], lengths: list[int], ids: list[bytes]):
-        matrix = WaveletMatrix.build(np.frombuffer(b"".join(ids), "<u4"))
-        planes, ranks = ([x.tobytes() for x in part] for part in (matrix.planes, matrix.ranks))
-        row = (shard, number_, offset, matrix.n, doc_ids, lengths, planes, ranks)
-        return pa.RecordBatch.from_pylist([dict(zip(arrow.names, row))], schema=arrow)
-
     def build(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unpack = zstandard.ZstdDecompressor().decompress
-        shard, number_, offset, doc_ids, lengths, ids = None, 0, 0, [], [], []
+        encoder, shard = library_encoder(tokenizer_file), TaskContext.get().partitionId()
+        number, offset, doc_ids, lengths, ids = 0, 0, [], [], []
+
+        def block() -> pa.RecordBatch:
+            matrix = WaveletMatrix.build(np.frombuffer(b"".join(ids), "<u4"))
+            planes, ranks = ([x.tobytes() for x in part] for part in (matrix.planes, matrix.ranks))
+            row = (shard, number, offset, matrix.n, doc_ids, lengths, planes, ranks)
+            return pa.RecordBatch.from_pylist([dict(zip(arrow.names, row))], schema=arrow)
+
         for batch in rows:
-            for s, d, n, x in zip(*(c.to_pylist() for c in batch.columns)):
-                if doc_ids and (s != shard or sum(lengths) >= BLOCK_TOKENS):
-                    yield block(shard, number_, offset, doc_ids, lengths, ids)
-                    number_, offset = number_ + 1, offset + sum(lengths)
+            for start in range(0, batch.num_rows, ROWS):
+                some = batch.slice(start, ROWS)
+                doc_ids.extend(some.column(0).to_pylist())
+                for x in encode_pieces(some.column(1).to_pylist(), encoder, added, encoder.known):
+                    ids.append(x + end)
+                    lengths.append(len(x) // 4 + 1)
+                if sum(lengths) >= BLOCK_TOKENS:
+                    yield block()
+                    number, offset = number + 1, offset + sum(lengths)
                     doc_ids, lengths, ids = [], [], []
-                if s != shard:
-                    shard, number_, offset = s, 0, 0
-                doc_ids.append(d)
-                lengths.append(n)
-                ids.append(unpack(x))
         if doc_ids:
-            yield block(shard, number_, offset, doc_ids, lengths, ids)
+            yield block()
+
+    place = F.asc_nulls_last("doc_id")
+    texts = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange(shards, place)
+    written = texts.sortWithinPartitions(place, "text").mapInArrow(build, BLOCK_SCHEMA).write
+    # A row group for each block, so that a block can be read alone.
+    own = {"compression": "zstd", "parquet.block.size": 1, "parquet.block.size.row.check.min": 1, "parquet.block.size.row.check.max": 1}
+    written.options(**own).parquet(path)
+
+
+class TokenShard:
+    """One shard file; a token is read, counted or located in the bit-planes of
+    the blocks concerned, without decoding them."""
+
+    def __init__(self, file: str):
+        self.file = pq.ParquetFile(file)
+        sizes = self.file.read(columns=["n_tokens"]).column(0).to_pylist()
+        if self.file.num_row_groups != len(sizes):
+            raise ValueError("a shard file holds one block to a row group")
+        self.starts = np.cumsum([0, *sizes]).tolist()
+
+    def __len__(self) -> int:
+        return self.starts[-1]
+
+    def _block(self, i: int) -> WaveletMatrix:
+        row = self.file.read_row_group(i, columns=["n_tokens", "planes", "ranks"]).to_pylist()[0]
+        return WaveletMatrix(row["n_tokens"], row["planes"], row["ranks"])
+
+    def access(self, i: int) -> int:
+        """The token at position ``i`` of the shard."""
+        if not 0 <= i < len(self):
+            raise IndexError(i)
+        block = bisect_right(self.starts, i) - 1
+        return self._block(block).access(i - self.starts[block])
+
+    def count(self, token: int) -> int:
+        """How often ``token`` occurs."""
+        return sum(m.rank(token, m.n) for m in map(self._block, range(len(self.starts) - 1)))
 
-    ids = encoded_documents(docs, tokenizer_file, end_id, cuts)
-    ordered = ids.repartition(shards, "shard").sortWithinPartitions("shard", "doc_id", "ids")
-    ordered.mapInArrow(build, BLOCK_SCHEMA).write.option("compression", "zstd").parquet(path)
+    def locate(self, token: int, k: int) -> int:
+        """The position of occurrence ``k`` (from 0) of ``token``."""
+        left = k
+        for start, matrix in zip(self.starts, map(self._block, range(len(self.starts) - 1))):
+            found = matrix.rank(token, matrix.n)
+            if 0 <= left < found:
+                return start + matrix.select(token, left)
+            left -= found
+        raise IndexError(k)
 
 
-def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
+def read_token_shards(spark: SparkSession, path: str, checksums: bool = False) -> DataFrame:
     """``(doc_id, start, n_tokens, ids)`` of every document in shard files;
     ``start`` counts the tokens of all documents before it, ``ids`` holds
-    little-endian unsigned 32-bit integers."""
+    little-endian unsigned 32-bit integers. With ``checksums``, ``ids_crc32`` holds
+    their CRC-32 instead."""
+    last = "ids_crc32 long" if checksums else "ids binary"
     blocks = spark.read.parquet(path)
     # One row per shard, so one task orders them all.
     sizes = [tuple(r) for r in blocks.groupBy("shard").agg(F.sum("n_tokens")).orderBy("shard").collect()]
@@ -266,17 +290,18 @@ def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
                 ids = WaveletMatrix(row["n_tokens"], row["planes"], row["ranks"]).decode()
                 ends = np.cumsum(row["doc_tokens"])
                 starts = ends - row["doc_tokens"]
+                parts = [ids[a:b].tobytes() for a, b in zip(starts, ends)]
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(row["doc_ids"], pa.int64()),
                         pa.array(before[row["shard"]] + row["shard_offset"] + starts, pa.int64()),
                         pa.array(row["doc_tokens"], pa.int64()),
-                        pa.array([ids[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()),
+                        pa.array(map(crc32, parts), pa.int64()) if checksums else pa.array(parts, pa.binary()),
                     ],
-                    ["doc_id", "start", "n_tokens", "ids"],
+                    ["doc_id", "start", "n_tokens", last.split()[0]],
                 )
 
-    return blocks.drop("block").mapInArrow(unfold, "doc_id long, start long, n_tokens long, ids binary")
+    return blocks.drop("block").mapInArrow(unfold, f"doc_id long, start long, n_tokens long, {last}")
 
 
 def document_token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,4 +310,4 @@ def document_token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     path = fresh_dir(spark, "token-shards")
     docs = read_table(spark, data_dir, "documents")
     write_token_shards(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=2)
-    return read_token_shards(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return read_token_shards(spark, path, checksums=True)

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from barsmith.llm import wavelet
 from barsmith.llm.pieces import added_tokens, cut, encode_pieces, piece
-from barsmith.llm.wavelet import WaveletMatrix, library_encoder, read_token_shards, write_token_shards
+from barsmith.llm.wavelet import TokenShard, WaveletMatrix, library_encoder, read_token_shards, write_token_shards
 
 
 @pytest.fixture(scope="module")
@@ -67,14 +67,29 @@ def expected_rows(rows, byte_bpe):
 def test_shards_round_trip(spark, byte_bpe, tmp_path, monkeypatch):
     monkeypatch.setattr(wavelet, "SHARD_CHARS", 2000)
     monkeypatch.setattr(wavelet, "BLOCK_TOKENS", 300)
+    monkeypatch.setattr(wavelet, "ROWS", 3)
     rows = [(i * 7 % 101, f"Text {i} with   several words.\n" * (i % 9)) for i in range(101)]
     rows += [(200, None), (201, ""), (202, "<|endoftext|> x<|endoftext|>"), (203, "long " * 30000), (204, " \n \n ")]
     path = str(tmp_path / "shards")
     docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, ids int").repartition(5)
     write_token_shards(docs, path, byte_bpe, 2)
-    assert spark.read.parquet(path).select("shard").distinct().count() > 3
+    files = sorted(str(f) for f in (tmp_path / "shards").glob("*.parquet"))
+    assert spark.read.parquet(path).select("shard").distinct().count() == len(files) > 3
     assert sorted(tuple(r) for r in read_token_shards(spark, path).collect()) == expected_rows(rows, byte_bpe)
 
+    # The files in order hold all tokens, which the shards find like a list.
+    tokens = [i for *_, ids in expected_rows(rows, byte_bpe) for i in struct.unpack(f"<{len(ids) // 4}I", ids)]
+    for shard in map(TokenShard, files):
+        held, tokens = tokens[: len(shard)], tokens[len(shard) :]
+        for i in range(0, len(held), 1 + len(held) // 7):
+            places = [j for j, token in enumerate(held) if token == held[i]]
+            assert shard.access(i) == held[i] and shard.count(held[i]) == len(places)
+            assert shard.locate(held[i], len(places) - 1) == places[-1]
+            assert shard.locate(held[i], places.index(i)) == i
+        with pytest.raises(IndexError):
+            shard.locate(2, held.count(2))
+    assert not tokens
+
 
 def test_empty_table(spark, byte_bpe, tmp_path):
     path = str(tmp_path / "none")
