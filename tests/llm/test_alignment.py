@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from barsmith.llm import alignment
-from barsmith.llm.alignment import Aligner, Tokenizers, aligned_documents, linked_pairs, pieces_of, with_rest
+from barsmith.llm.alignment import Aligner, Tokenizers, aligned_documents, linked_documents, linked_pairs, pieces_of, with_rest
 from barsmith.llm.bpe import byte_letters
 
 COLUMNS = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"]
@@ -88,8 +88,9 @@ def test_small_rows(spark, files, plain, sent):
     rows = [(i, " ".join(rng.choices(words, k=rng.randrange(1, 25)))) for i in range(60)]
     rows += [(100, None), (101, ""), (102, " "), (103, "   "), (104, "a▁b"), (105, "▁"), (106, "end "), (107, "\x00﻿​")]
     docs = spark.createDataFrame([(*r, "x", 1) for r in rows], "doc_id long, text string, groups string, pair int").repartition(3)
-    pairs = linked_pairs(docs, files)
-    got = with_rest(aligned_documents(docs, files, pairs, sent), pairs).select(COLUMNS)
+    linked = linked_documents(docs, files)
+    pairs = linked_pairs(linked, files)
+    got = with_rest(aligned_documents(linked, pairs, sent), pairs).select(COLUMNS)
     assert sorted(tuple(r) for r in got.collect()) == expected_rows(rows, plain)
 
 
@@ -103,7 +104,7 @@ def test_pieces_align_like_whole_texts(files, plain, text):
     if whole is None:
         assert not len(links) and not groups
     else:
-        assert ";".join(groups) == ";".join(whole[2])
+        assert groups == ";".join(whole[2])
         assert sorted(divmod(x >> 2, both.n_b) for x in links.tolist()) == sorted(whole[3])
 
 
@@ -112,14 +113,13 @@ def test_kept_pieces_are_bounded(files, monkeypatch):
     both = Aligner(files)
     texts = [f"a{i} b{i}   " + "z" * 200 + f" {i}" for i in range(20)]
     first = [groups for _, groups in both.align(texts)]
-    assert len(both.known) <= 5 and all(len(k) < 100 for k in both.known)
+    assert len(both.links) <= 5 and all(len(k) < 100 for k in both.links)
     assert [groups for _, groups in both.align(texts)] == first
 
 
 def test_long_text_and_empty_table(spark, files):
     long = spark.createDataFrame([(1, "word  " * 50_000), (2, "x" * 100_000)], "doc_id long, text string")
-    pairs = linked_pairs(long, files)
-    assert with_rest(aligned_documents(long, files, pairs), pairs).where("n_a > 0").count() == 2
-    none = long.limit(0)
-    pairs = linked_pairs(none, files)
-    assert with_rest(aligned_documents(none, files, pairs), pairs).count() == 0
+    for docs, n in ((long, 2), (long.limit(0), 0)):
+        linked = linked_documents(docs, files)
+        pairs = linked_pairs(linked, files)
+        assert with_rest(aligned_documents(linked, pairs), pairs).where("n_a > 0").count() == n
