@@ -52,11 +52,23 @@ def read_topic_kafka(spark: SparkSession, bootstrap_servers: str, topic: str, **
     return reader.load().select(*[f.name for f in RECORD_SCHEMA.fields])
 
 
-# A JSON number, quoted or not; a calendar date with an optional time and zone.
+# A JSON number, quoted or not; an ISO-8601 date with an optional time and zone.
 _NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_DATE = r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
-_TIME = r"[T ][0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?"
-_ZONE = r"(Z|[+-][0-9]{2}:?[0-9]{2})"
+_DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_TIME = r"[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.,][0-9]+)?)?"
+_ZONE = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)"
+
+# The same without dashes and colons, with or without seconds.
+_BASIC = r"^([0-9]{4})([0-9]{2})([0-9]{2})T([0-9]{2})([0-9]{2})"
+_BASIC_REST = r"([.,][0-9]+)?(Z|[+-][0-9]{2}([0-9]{2})?)?$"
+
+
+def _extended(text: Column) -> Column:
+    """Basic ISO-8601 text in its extended form; other text stays as it is."""
+    full = F.regexp_replace(text, f"{_BASIC}([0-9]{{2}})(?={_BASIC_REST})", "$1-$2-$3T$4:$5:$6")
+    short = F.regexp_replace(text, f"{_BASIC}(?=(Z|[+-][0-9]{{2}}([0-9]{{2}})?)?$)", "$1-$2-$3T$4:$5")
+    is_basic = F.regexp_like(text, F.lit(f"{_BASIC}[0-9]{{2}}"))
+    return F.when(F.substring(text, 5, 1) == "-", text).when(is_basic, full).otherwise(short)
 
 
 def parse_timestamp(text: Column) -> Column:
@@ -67,10 +79,15 @@ def parse_timestamp(text: Column) -> Column:
     from_millis = F.when(
         millis.between(-_MAX_EPOCH_MILLIS, _MAX_EPOCH_MILLIS), F.timestamp_millis(millis)
     )
+    iso = F.translate(_extended(text), ",", ".")
+    # Spark's cast wants seconds.
+    timed = F.regexp_replace(iso, "^(.{10}[T ][0-9]{2}:[0-9]{2})(?=$|[Z+-])", "$1:00")
+    iso = F.when(F.substring(iso, 17, 1) == ":", iso).otherwise(timed)
     zoned = (
-        F.when(F.regexp_like(text, F.lit(f"^{_DATE}{_TIME}{_ZONE}$")), text)
-        .when(F.regexp_like(text, F.lit(f"^{_DATE}{_TIME}$")), F.concat(text, F.lit("Z")))
-        .when(F.regexp_like(text, F.lit(f"^{_DATE}$")), F.concat(text, F.lit("T00:00:00Z")))
+        F.when(F.regexp_like(iso, F.lit(f"^{_DATE}{_TIME}[+-][0-9]{{2}}$")), F.concat(iso, F.lit(":00")))
+        .when(F.regexp_like(iso, F.lit(f"^{_DATE}{_TIME}{_ZONE}$")), iso)
+        .when(F.regexp_like(iso, F.lit(f"^{_DATE}{_TIME}$")), F.concat(iso, F.lit("Z")))
+        .when(F.regexp_like(iso, F.lit(f"^{_DATE}$")), F.concat(iso, F.lit("T00:00:00Z")))
     )
     return F.when(digits, from_millis).otherwise(zoned.try_cast("timestamp"))
 

@@ -9,6 +9,7 @@ import json
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from barsmith.plans import topic
 from barsmith.schemas import RECORD_SCHEMA
@@ -237,3 +238,32 @@ def test_lenient_payloads_are_rejected(spark, payload):
         "cast(value as binary) value", "0 partition", "0L offset", "timestamp'2024-05-13' timestamp"
     )
     assert parse_records(rows).first().reason is not None
+
+
+def test_forms_of_iso_times(spark):
+    from barsmith.sources.topic import parse_timestamp
+
+    noon = "2024-05-10 12:00:00"
+    forms = {
+        "2024-05-10T12:00:00Z": noon,
+        "2024-05-10T17:00:00+05": noon,
+        "2024-05-10T17:30:00+05:30": noon,
+        "2024-05-10T17:30:00+0530": noon,
+        "2024-05-10T12:00": noon,
+        "20240510T120000Z": noon,
+        "20240510T1200Z": noon,
+        "20240510T173000.000+0530": noon,
+        "2024-05-10T12:00:00,25Z": f"{noon}.25",
+        "2024-05-10": "2024-05-10 00:00:00",
+        "1715342400000": noon,
+        "2024-5-1": None,
+        "2024-05-10T1:00:00Z": None,
+        "2024-05-10T12:00:00+5": None,
+        "2024-13-10": None,
+        "202405T120000Z": None,
+        "noon": None,
+        "": None,
+    }
+    rows = spark.createDataFrame([(text,) for text in forms], "text string")
+    got = {r.text: r.at for r in rows.select("text", parse_timestamp(F.col("text")).cast("string").alias("at")).collect()}
+    assert got == forms
