@@ -1 +1 @@
-"""Streams: sources, the live job, wall-clock closing, event-time windows, stateful running bars and heartbeats."""
+"""Streams: sources, the live job, event-time windows, and bars from keyed state and timers."""
