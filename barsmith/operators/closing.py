@@ -77,9 +77,10 @@ def revised_bars(
     base = timely.groupBy(*g).agg(*state_aggregates(order_by))
     late = t.where(~on_time(grace) & (F.col("arrival_ts") < plus("window_end", retention)))
     running = running_states(late, keys, width, order_by, rank_col="revision", labelled=True)
-    seeded = running.select(*g, "revision", state_struct().alias("_late")).join(
-        base.select(*g, state_struct().alias("_base")), g, "left"
-    )
+    # Null keys make a series like any other.
+    seeds = base.select(*[F.col(c).alias(f"_of_{c}") for c in g], state_struct().alias("_base"))
+    same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in g]
+    seeded = running.select(*g, "revision", state_struct().alias("_late")).join(seeds, same, "left")
     revisions = seeded.select(*g, F.col("revision").cast("int").alias("revision"), *combine_states("_base", "_late"))
     first = base.select(*g, F.lit(0).alias("revision"), *STATE_COLUMNS)
     return first.unionByName(revisions).select(*g, "revision", *measure_columns())

@@ -204,3 +204,11 @@ def test_multi_width_rollup_equals_direct_bars(spark, sf001):
         direct = B.trade_bars(tr, ("symbol",), f"{w} minutes")
         mine = multi.where(F.col("width_minutes") == w).drop("width_minutes")
         assert mine.exceptAll(direct).count() == 0 and direct.exceptAll(mine).count() == 0
+
+
+def test_revisions_without_a_symbol_keep_trades_in_time(spark):
+    from barsmith.operators.closing import revised_bars
+
+    rows = [(1, None, t(0, 0, 1), t(0, 0, 1), "Buy", 1, 10.0), (2, None, t(0, 2, 0), t(0, 0, 2), "Buy", 1, 11.0)]
+    got = sorted((r.revision, r.trades, r.open, r.close) for r in revised_bars(spark.createDataFrame(rows, SCHEMA)).collect())
+    assert got == [(0, 1, 10.0, 10.0), (1, 2, 10.0, 11.0)]
