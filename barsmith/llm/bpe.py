@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from barsmith.llm.common import map_batches, read_table
 from barsmith.llm.lexicon import Lexicon, compile_lexicon
-from barsmith.llm.pieces import cut, encode_pieces, piece
+from barsmith.llm.pieces import KnownPieces, cut, encode_pieces, piece
 
 LEXICON_WORDS = 65_536
 LONG_WORD = 200
@@ -143,12 +143,16 @@ class BytePairs:
 
     def encode(self, texts: list[str], known: dict[str, bytes]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; ``known``
-        keeps the ids of words seen before."""
+        keeps the ids of words of ``LONG_WORD`` characters or fewer seen before."""
         cuts = list(map(self.words, texts))
         known.update((token, np.array([i], "<u4").tobytes()) for token, i in self.added.items())
         new = list({word for words in cuts for word in words if word not in known})
         known.update(zip(new, self.merge([word.encode() for word in new])))
-        return [b"".join(map(known.__getitem__, words)) for words in cuts]
+        found = [b"".join(map(known.__getitem__, words)) for words in cuts]
+        for word in new:
+            if len(word) > LONG_WORD:
+                del known[word]
+        return found
 
 
 @lru_cache(1)
@@ -163,9 +167,9 @@ def known_words(tokenizer_file: str) -> dict[str, bytes]:
 
 
 @lru_cache(1)
-def known_pieces(lexicon: str) -> dict[str, bytes]:
+def known_pieces(lexicon: str) -> KnownPieces:
     """Ids of pieces that this process has encoded, for later batches."""
-    return {}
+    return KnownPieces()
 
 
 @lru_cache(1)

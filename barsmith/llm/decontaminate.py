@@ -18,24 +18,31 @@ from pyspark.sql import functions as F
 from barsmith.llm.common import map_batches, read_table
 
 WORD = re.compile(r"\w+")
-MIN_WORDS = 8
+# Letters of scripts that put no spaces between words, each a word of its own:
+# Thai, Lao, Myanmar, Khmer, kana and Han.
+UNSPACED = "\u0e01-\u0eff\u1000-\u109f\u1780-\u17ff\u3041-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+UNSPACED_LETTER = re.compile(f"[{UNSPACED}]")
+WORD_OR_LETTER = re.compile(rf"(?=\w)[{UNSPACED}]|[^\W{UNSPACED}]+")
+
+PASSAGE_WORDS = 5
+EDITED_WORDS = 8
 EDIT_SHARE = 0.2
 RECALL = 0.99
-WALKS = 64
+WALKS = 256
 SAMPLED = 2
-TRIALS = 1000
-CHUNK = 2048
+TRIALS = 500
+CHUNK_CELLS = 4_000_000
 BLOCK_CHARS = 4_000_000
 
-MATCHES = "array<struct<item: int, start: int, words: int, edits: int>>"
-
 
 def words_of(text: str | None) -> list[str]:
-    return WORD.findall((text or "").lower())
+    text = (text or "").lower()
+    return (WORD if text.isascii() or not UNSPACED_LETTER.search(text) else WORD_OR_LETTER).findall(text)
 
 
 def allowed_edits(n_words: int) -> int:
-    return int(EDIT_SHARE * n_words)
+    """A fifth of the words; short items have to be repeated word for word."""
+    return int(EDIT_SHARE * n_words) if n_words >= EDITED_WORDS else 0
 
 
 def edit_distance(a: list[int], b: list[int], most: int) -> int:
@@ -57,76 +64,88 @@ class ItemIndex:
     """Benchmark items by sampled places of random walks over their words."""
 
     def __init__(self, texts: list[str]):
-        """Texts of fewer than ``MIN_WORDS`` words name no passage and are left
-        out. Walks are repeated until ``RECALL`` of ``TRIALS`` items, changed in
-        as many words as allowed, would be found."""
+        """Items of fewer than ``PASSAGE_WORDS`` words name no passage; they are
+        kept in ``whole`` for texts that consist of nothing else. Each length of
+        the others has its own number of walks, see :meth:`_walks_needed`."""
         split = [words_of(t) for t in texts]
         self.vocabulary = {w: i for i, w in enumerate(sorted({w for s in split for w in s}), 1)}
-        self.items = {
-            i: np.array([self.vocabulary[w] for w in s], np.int64) for i, s in enumerate(split) if len(s) >= MIN_WORDS
-        }
-        self.lengths = sorted({len(x) for x in self.items.values()})
-        self.longest = max(self.lengths, default=0)
+        self.items, self.whole, same_length = {}, defaultdict(list), defaultdict(list)
+        for i, words in enumerate(split):
+            ids = np.array([self.vocabulary[w] for w in words], np.int64)
+            if len(ids) >= PASSAGE_WORDS:
+                self.items[i] = ids
+                same_length[len(ids)].append(i)
+            elif len(ids):
+                self.whole[tuple(ids.tolist())].append(i)
+        self.lengths = sorted(same_length)
         draw = np.random.default_rng(5)
-        self.steps = draw.integers(1, 1 << 32, (WALKS, 2 * self.longest), dtype=np.uint32) | np.uint32(1)
+        self.steps = draw.integers(1, 1 << 32, (2 * max(self.lengths, default=0), WALKS), dtype=np.uint32) | np.uint32(1)
         self.places = draw.random((WALKS, SAMPLED))
-        sized = {(p, len(x)) for x in self.items.values() for p in self.pair_keys(x).tolist()}
-        self.pairs = np.unique([p for p, _ in sized]).astype(np.int64)
-        self.pairs_of = {n: np.isin(self.pairs, [p for p, m in sized if m == n]) for n in self.lengths}
-        self.walks = self._walks_needed()
-        keys = self.keys(list(self.items.values()), self.walks)
-        self.buckets = defaultdict(list)
-        for i, row in zip(self.items, keys.tolist()):
-            for key in row:
-                self.buckets[key].append(i)
+        pairs = {n: np.unique([self.pair_keys(self.items[i]) for i in some]) for n, some in same_length.items()}
+        self.pairs = np.unique(np.concatenate([np.zeros(0, np.int64), *pairs.values()]))
+        self.pairs_of = {n: np.isin(self.pairs, own) for n, own in pairs.items()}
+        self.walks, self.buckets = {}, defaultdict(list)
+        for n, some in same_length.items():
+            items = np.stack([self.items[i] for i in some])
+            self.walks[n] = self._walks_needed(items)
+            for i, row in zip(some, self.keys(items, self.walks[n]).tolist()):
+                for key in row:
+                    self.buckets[key].append(i)
 
     @staticmethod
     def pair_keys(ids: np.ndarray) -> np.ndarray:
         return (ids[:-1] << 31) | ids[1:]
 
-    def keys(self, windows: list[np.ndarray], walks: int) -> np.ndarray:
-        """One key per window and walk. A walk writes the word it stands on and
-        moves on or stays, as a hash of step and word says."""
+    def keys(self, windows: np.ndarray, walks: int) -> np.ndarray:
+        """One key per walk for each row of ``windows``. A walk writes the word
+        it stands on and moves on or stays, as a hash of step and word says."""
         out = np.zeros((len(windows), walks), np.int64)
-        for first in range(0, len(windows), CHUNK):
-            out[first : first + CHUNK] = self._keys(windows[first : first + CHUNK], walks)
+        rows = max(1, CHUNK_CELLS // (2 * windows.shape[1] * walks))
+        for first in range(0, len(windows), rows):
+            out[first : first + rows] = self._keys(windows[first : first + rows], walks)
         return out
 
-    def _keys(self, windows: list[np.ndarray], walks: int) -> np.ndarray:
-        steps, lengths = 2 * self.longest, np.array([len(w) for w in windows])
-        words = np.zeros((len(windows), self.longest + steps), np.uint32)
-        for row, w in zip(words, windows):
-            row[: len(w)] = w
+    def _keys(self, windows: np.ndarray, walks: int) -> np.ndarray:
+        count, n = windows.shape
+        words = np.zeros((count, 2 * n), np.uint32)
+        words[:, :n] = windows
         words = words.ravel()
-        at = np.zeros((walks, len(windows)), np.int32) + np.arange(len(windows), dtype=np.int32) * (self.longest + steps)
-        written = np.empty((steps, *at.shape), np.uint32)
-        for step in range(steps):
+        at = np.zeros((walks, count), np.int32) + np.arange(count, dtype=np.int32) * (2 * n)
+        written = np.empty((2 * n, walks, count), np.uint32)
+        for step in range(2 * n):
             here = np.take(words, at, out=written[step])
-            at += ((here + np.uint32(step + 1)) * self.steps[:walks, step, None] >> np.uint32(31)).view(np.int32)
-        key = np.arange(walks, dtype=np.uint64)[:, None] << np.uint64(32) | lengths.astype(np.uint64)
+            at += ((here + np.uint32(step + 1)) * self.steps[step, :walks, None] >> np.uint32(31)).view(np.int32)
+        key = np.arange(walks, dtype=np.uint64)[:, None] << np.uint64(32) | np.uint64(n)
         for sampled in self.places[:walks].T:
-            wanted = (sampled[:, None] * 2 * lengths).astype(np.int64)
-            key = (key ^ np.take_along_axis(written, wanted[None], 0)[0]) * np.uint64(0x9E3779B97F4A7C15)
+            wanted = (sampled * 2 * n).astype(np.int64)
+            key = (key ^ written[wanted, np.arange(walks)]) * np.uint64(0x9E3779B97F4A7C15)
             key ^= key >> np.uint64(29)
         return key.view(np.int64).T
 
-    def _walks_needed(self) -> int:
-        if not self.items:
+    def _walks_needed(self, items: np.ndarray) -> int:
+        """How many walks find ``RECALL`` of ``TRIALS`` items of one length,
+        changed in as many words as allowed: some replaced, some moved out of
+        the window by others put in."""
+        n, draw = items.shape[1], random.Random(11)
+        if not allowed_edits(n):
             return 1
-        draw = random.Random(11)
-        items = draw.choices(list(self.items.values()), k=TRIALS)
-        edited = []
-        for item in items:
-            ids = item.tolist()
-            for _ in range(allowed_edits(len(ids)) // 2):
-                ids.pop(draw.randrange(len(ids)))
-                ids.insert(draw.randrange(len(ids) + 1), 0)
-            edited.append(np.array(ids))
-        agree = self.keys(edited, WALKS) == self.keys(items, WALKS)
-        for walks in range(1, WALKS):
-            if agree[:, :walks].any(1).mean() >= RECALL:
-                return walks
-        return WALKS
+        originals = items[[draw.randrange(len(items)) for _ in range(TRIALS)]]
+        edited = originals.tolist()
+        for ids in edited:
+            left = allowed_edits(n)
+            while left:
+                if left > 1 and draw.random() < 0.5:
+                    ids.pop(draw.randrange(n))
+                    ids.insert(draw.randrange(n), 0)
+                    left -= 2
+                else:
+                    ids[draw.randrange(n)] = 0
+                    left -= 1
+        agree = self.keys(np.array(edited), WALKS) == self.keys(originals, WALKS)
+        found = np.logical_or.accumulate(agree, 1).mean(0) >= RECALL
+        if not found[-1]:
+            raise ValueError(f"{WALKS} walks find too few of the edited items of {n} words")
+        return int(found.argmax()) + 1
 
     def find(self, texts: list[str | None]) -> list[list[tuple[int, int, int, int]]]:
         """For each text ``(item, start, words, edits)``: windows as long as the
@@ -139,14 +158,16 @@ class ItemIndex:
             parts.append(np.array([look_up(w, 0) for w in words_of(text)] + [-1], np.int64))
             total += len(parts[-1])
         ids = np.concatenate(parts) if parts else np.zeros(0, np.int64)
-        windows = self._windows(ids)
         near = defaultdict(set)
-        for (start, n), row in zip(windows, self.keys([ids[s : s + n] for s, n in windows], self.walks).tolist()):
-            for key in row:
-                for item in self.buckets.get(key, ()):
-                    if len(self.items[item]) == n:
-                        near[item].add(start)
-        out = [[] for _ in texts]
+        for n, places in self._windows(ids):
+            windows = np.lib.stride_tricks.sliding_window_view(ids, n)[places]
+            for start, row in zip(places.tolist(), self.keys(windows, self.walks[n]).tolist()):
+                for key in row:
+                    for item in self.buckets.get(key, ()):
+                        if len(self.items[item]) == n:
+                            near[item].add(start)
+        short = [tuple(part[:-1].tolist()) if len(part) <= PASSAGE_WORDS else () for part in parts]
+        out = [[(item, 0, len(words), 0) for item in self.whole.get(words, ())] for words in short]
         for item, places in near.items():
             for start, edits in self._closest(ids, self.items[item], sorted(places)):
                 doc = int(np.searchsorted(starts, start, "right")) - 1
@@ -176,9 +197,9 @@ class ItemIndex:
                 take(start, edits)
         return out
 
-    def _windows(self, ids: np.ndarray) -> list[tuple[int, int]]:
-        """Windows ``(start, length)`` that may be close to an item of their
-        length. An edit breaks two pairs of neighbouring words at most, so a
+    def _windows(self, ids: np.ndarray) -> list[tuple[int, np.ndarray]]:
+        """For each length the starts of windows that may be close to an item
+        of this length. An edit breaks two pairs of neighbouring words at most, so a
         window with fewer pairs known from such items is close to none."""
         if len(ids) < 2 or not self.items:
             return []
@@ -199,7 +220,7 @@ class ItemIndex:
                 own = known[self.pairs_of[n][place]]
                 starts = starts[np.searchsorted(own, starts + n - 1) - np.searchsorted(own, starts) >= least]
                 starts = starts[np.searchsorted(text_ends, starts) == np.searchsorted(text_ends, starts + n)]
-                out += [(start, n) for start in starts.tolist()]
+                out.append((n, starts))
         return out
 
 
@@ -208,8 +229,10 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, block_chars: int =
     that repeats an item of ``benchmark (item_id, text)``.
 
     A passage repeats an item if it has as many words and at most a fifth of
-    them need editing; case and punctuation don't count. Positions count words
-    from 0. Documents without a match, with null texts too, give no row.
+    them need editing; case and punctuation don't count. Items of 5 to 7 words
+    have to be repeated word for word, and shorter ones match only documents
+    that hold nothing else. In scripts without spaces each letter counts as a
+    word. Positions count words from 0. Documents without a match, with null texts too, give no row.
 
     The items go to every task in blocks of about ``block_chars`` characters,
     each of which reads the documents once, so that no task holds more.

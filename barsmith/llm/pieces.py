@@ -17,13 +17,34 @@ import re
 from collections.abc import Callable
 from itertools import chain
 
-KEPT_PIECES = 800_000
+# Longer pieces, such as whole texts that can't be cut, hardly ever occur again.
+KEPT_LENGTH = 64
+KEPT_BYTES = 150_000_000
+# What Python adds to the characters and ids of an entry.
+ENTRY_BYTES = 150
 
 # Most texts have no space before white space; only others need the full look.
 SPACED = re.compile(r" (?:\s|\Z)")
 GLUED = re.compile(r"\s \s|\s \Z")
 
 
+class KnownPieces(dict[str, bytes]):
+    """The ids of pieces met so far, by key, up to ``room`` bytes in all."""
+
+    def __init__(self, room: int = KEPT_BYTES):
+        super().__init__()
+        self.room = room
+
+    def forget_surplus(self, new: list[str]) -> None:
+        """Drop those of the ``new`` keys that are long or for which no room is left."""
+        for key in new:
+            size = 4 * len(key) + len(self[key]) + ENTRY_BYTES
+            if len(key) > KEPT_LENGTH or size > self.room:
+                del self[key]
+            else:
+                self.room -= size
+
+
 def added_tokens(tokenizer_file: str) -> dict[str, int]:
     """The added tokens of a ``tokenizers`` file with their ids."""
     with open(tokenizer_file, encoding="utf-8") as f:
@@ -46,19 +67,17 @@ def piece(key: str) -> str:
 
 
 def encode_pieces(
-    texts: list[str | None], encode: Callable[[list[str]], list[bytes]], added: list[str], known: dict[str, bytes]
+    texts: list[str | None], encode: Callable[[list[str]], list[bytes]], added: list[str], known: KnownPieces
 ) -> list[bytes]:
     """The ids of each text as little-endian unsigned 32-bit integers.
 
     ``encode`` takes a list of distinct pieces and returns the bytes of each.
-    ``known`` holds the first ``KEPT_PIECES`` pieces that were met, by key, for
-    later calls. A null text encodes like an empty one.
+    ``known`` keeps short pieces for later calls. A null text encodes like an
+    empty one.
     """
     cuts = [cut(text or "", added) for text in texts]
     new = list(set(chain.from_iterable(cuts)).difference(known))
-    room = max(0, KEPT_PIECES - len(known))
     known.update(zip(new, encode(list(map(piece, new)))))
     found = [b"".join(map(known.__getitem__, keys)) for keys in cuts]
-    for key in new[room:]:
-        del known[key]
+    known.forget_surplus(new)
     return found

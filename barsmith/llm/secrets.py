@@ -90,7 +90,7 @@ def train_model(docs: DataFrame, limit: int = TRAIN_DOCUMENTS) -> RandomStringMo
         found = base_spans(row.text)
         secrets.update(row.text[a:b] for kind, a, b in found if kind != "assign")
         words.update(w for w in re.findall(r"[A-Za-z]{2,}", row.text) if len(w) < 30)
-    return RandomStringModel(labelled_strings(sorted(words)[: 20 * TRAIN_STRINGS], sorted(secrets)))
+    return RandomStringModel(labelled_strings(sorted(words), sorted(secrets)))
 
 
 def base_spans(text: str) -> list[tuple[str, int, int]]:
@@ -114,8 +114,13 @@ def secret_spans(text: str | None, model: RandomStringModel) -> list[tuple[str,
     runs = [m.span() for m in RUN.finditer(text)]
     spans = base_spans(text) if runs or any(h in text.lower() for h in ASSIGN_HINTS) else []
     known = sorted((a, b) for _, a, b in spans)
+    # ``reach`` is where the known formats that start before a run's end stop.
+    at, reach = 0, 0
     for start, end in runs:
-        if not any(a < end and start < b for a, b in known) and model.is_random(text[start:end]):
+        while at < len(known) and known[at][0] < end:
+            reach = max(reach, known[at][1])
+            at += 1
+        if reach <= start and model.is_random(text[start:end]):
             spans.append(("random", start, end))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 

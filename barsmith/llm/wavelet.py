@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from barsmith.llm.common import arrow_schema, read_table
-from barsmith.llm.pieces import added_tokens, encode_pieces
+from barsmith.llm.pieces import KnownPieces, added_tokens, encode_pieces
 from barsmith.plans.common import fresh_dir
 
 RANK_BITS = 512
@@ -141,7 +141,7 @@ class LibraryEncoder:
 
     Pieces that start with a space and hold no white space at either end
     otherwise are encoded many at a time as one text and told apart by their
-    lengths. ``known`` keeps the ids of pieces for later batches.
+    lengths. ``known`` keeps the ids of short pieces for later batches.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -153,7 +153,7 @@ class LibraryEncoder:
         self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for token, i in vocabulary.items():
             self.sizes[i] = len(token)
-        self.known: dict[str, bytes] = {}
+        self.known = KnownPieces()
 
     def __call__(self, pieces: list[str]) -> list[bytes]:
         joins = [len(p) > 1 and p[0] == " " and p[1:].strip() == p[1:] for p in pieces]

@@ -62,6 +62,30 @@ def test_recall_and_no_false_matches(corpus):
     assert sum(len(f & e) for f, e in zip(found, expected)) >= 0.95 * total
 
 
+@pytest.mark.parametrize("n", [*range(8, 20), 30, 60])
+def test_recall_of_each_length(n):
+    draw = random.Random(n)
+    words = [f"w{i}" for i in range(3000)]
+    items = [draw.choices(words, k=n) for _ in range(100)]
+    texts = []
+    for item in items:
+        places = draw.sample(range(n), 1 if n < 30 else allowed_edits(n))
+        edited = ["other" if i in places else w for i, w in enumerate(item)]
+        texts.append(" ".join([*draw.choices(words, k=20), *edited, *draw.choices(words, k=20)]))
+    found = ItemIndex([" ".join(i) for i in items]).find(texts)
+    assert sum(i in {m[0] for m in row} for i, row in enumerate(found)) >= 90
+
+
+def test_short_items_and_scripts_without_spaces():
+    items = ["who wrote the red book", "yes", "水の沸点は標高が高いほど低くなる", "กขคงจฉชซ"]
+    texts = [
+        "asked: Who wrote the red book? yes", "who wrote the old book", "Yes!", "yes yes", None, "",
+        "問題。水の沸点は標高が高いほど低くなる。", "水の沸点は標高が低いほど低くなる", "水の味は", "x กขคงจฉชซ y",
+    ]
+    found = [[m[0] for m in row] for row in ItemIndex(items).find(texts)]
+    assert found == [[0], [], [1], [], [], [], [2], [2], [], [3]]
+
+
 def test_odd_rows_and_blocks(spark):
     item = "one two three four five six seven eight nine ten"
     other = "alpha beta gamma delta epsilon zeta eta theta iota"
@@ -73,6 +97,7 @@ def test_odd_rows_and_blocks(spark):
     benchmark = spark.createDataFrame([(10, item), (10, item), (11, other), (12, None), (13, ""), (14, "too short")], "item_id long, text string")
     expected = [
         (3, 10, 0, 10, 0), (3, 10, 0, 10, 0), (4, 10, 1, 10, 0), (4, 10, 12, 10, 0), (6, 10, 9, 10, 1), (6, 11, 0, 9, 0),
+        (7, 14, 0, 2, 0),
     ]
     assert sorted(tuple(r) for r in benchmark_matches(docs, benchmark).collect()) == expected
     assert sorted(tuple(r) for r in benchmark_matches(docs, benchmark, block_chars=20).collect()) == expected

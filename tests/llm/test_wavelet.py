@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from barsmith.llm import wavelet
-from barsmith.llm.pieces import added_tokens, cut, encode_pieces, piece
+from barsmith.llm.pieces import ENTRY_BYTES, KEPT_LENGTH, KnownPieces, added_tokens, cut, encode_pieces, piece
 from barsmith.llm.wavelet import TokenShard, WaveletMatrix, library_encoder, read_token_shards, write_token_shards
 
 
@@ -44,12 +44,24 @@ def test_matrix_against_a_list(values, wanted):
 def test_pieces_encode_like_whole_texts(library, encoder, text):
     assert "".join(map(piece, cut(text, ["<|endoftext|>"]))) == text
     whole = library.encode(text, add_special_tokens=False).ids
-    known = {}
+    known = KnownPieces()
     (ids,) = encode_pieces([text], encoder, ["<|endoftext|>"], known)
     assert encode_pieces([text], lambda new: [], ["<|endoftext|>"], known) == [ids]
     assert list(struct.unpack(f"<{len(ids) // 4}I", ids)) == whole
 
 
+def test_known_pieces_are_bounded(encoder):
+    indented = [f"def f{i}():\n    return {i}   # " + "indented text " * 20 for i in range(10_000)]
+    known = KnownPieces()
+    encode_pieces(indented, encoder, [], known)
+    assert not known
+    words = [" ".join(f"w{i}x{j}" for j in range(50)) for i in range(200)]
+    small = KnownPieces(100 * ENTRY_BYTES)
+    first = encode_pieces(words, encoder, [], small)
+    assert 0 < len(small) < 100 and max(map(len, small)) <= KEPT_LENGTH
+    assert encode_pieces(words, encoder, [], small) == first
+
+
 def test_added_tokens(byte_bpe):
     assert added_tokens(byte_bpe) == {"<|endoftext|>": 50256}
 
