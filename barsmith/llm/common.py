@@ -6,7 +6,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -18,6 +19,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def columns_of(df: DataFrame, *without: str, of: str = "") -> list[Column]:
+    """The columns of ``df``, whatever their names, but those named in ``without``
+    in any case; ``of`` is an alias of ``df`` in a join."""
+    names = [c.replace("`", "``") for c in df.columns if c.lower() not in without]
+    return [F.col(f"{of}.`{c}`" if of else f"`{c}`") for c in names]
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder under the cluster's shared folder and read
     it back: the rows are computed once and outlive any executor."""

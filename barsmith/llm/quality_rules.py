@@ -13,7 +13,7 @@ from math import log, log1p
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.llm.common import read_table, stored
+from barsmith.llm.common import columns_of, read_table, stored
 
 SPACE = r"[\x20\x09-\x0D]"
 NOT_SPACE = r"[^\x20\x09-\x0D]"
@@ -74,8 +74,11 @@ def text_measures(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     windows, starts, covered = repeated_word_count(F.col("words"))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(NOT_SPACE))
+    # Packed, the other columns can have any name.
+    given = F.struct(*columns_of(docs, "text", *COUNTS)).alias("given")
     return (
-        docs.withColumn("words", F.filter(F.split(text, f"{SPACE}+"), lambda w: w != ""))
+        docs.select(given, "text")
+        .withColumn("words", F.filter(F.split(text, f"{SPACE}+"), lambda w: w != ""))
         .withColumn("lines", lines)
         .withColumn("n_symbols", F.regexp_count(text, F.lit(SYMBOLS)).cast("long"))
         .withColumn("word_chars", F.length(F.array_join("words", "")).cast("long"))
@@ -84,7 +87,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
         .withColumn("windows", windows)
         .withColumn("starts", starts)
         .withColumn("n_repeat_words", covered)
-        .drop("text", "words", "lines", "windows", "starts")
+        .select("given.*", *COUNTS)
     )
 
 
@@ -179,20 +182,22 @@ def judge(
     rules. ``labels (doc_id, quality)`` names good documents by ``quality`` 1;
     without enough of them a stratum has no cutoffs and keeps whatever passes
     the base rules. Repeated labels of a document count once, good if any says so.
+    Columns of ``docs`` named like the new ones are replaced.
     """
     measured = stored(text_measures(docs), "measures")
     good = labels.where("quality = 1").select("doc_id").distinct()
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     cutoffs = safe_cutoffs(measured.where(~failed).join(good, "doc_id", "left_semi"), stratum, rules, limit)
-    over = [F.coalesce(F.expr(f"{r.measure} > max_{r.name}"), F.lit(False)) for r in rules]
+    over = [F.coalesce(F.expr(f"{r.measure} > cut.max_{r.name}"), F.lit(False)) for r in rules]
     exceeds = over[0]
     for one in over[1:]:
         exceeds = exceeds | one
-    return (
-        measured.join(cutoffs, F.col(stratum).eqNullSafe(F.col("stratum")), "left")
-        .withColumn("base_failed", failed)
-        .withColumn("kept", ~failed & ~exceeds)
-        .select(*measured.columns, "base_failed", "kept")
+    return measured.alias("doc").join(
+        cutoffs.alias("cut"), F.col(f"doc.{stratum}").eqNullSafe(F.col("cut.stratum")), "left"
+    ).select(
+        *columns_of(measured, "base_failed", "kept", of="doc"),
+        failed.alias("base_failed"),
+        (~failed & ~exceeds).alias("kept"),
     )
 
 

@@ -147,10 +147,15 @@ def redact_secrets(docs: DataFrame, model: RandomStringModel, mark: str = "[secr
             at = max(at, end)
         return "".join([*out, text[at:]]) if out else text
 
+    # Columns go by number, as Spark takes no name with a dot into a Python step.
+    numbered = [f"c{i}" for i in range(len(docs.columns))]
+    text = numbered[[c.lower() for c in docs.columns].index("text")]
+
     def step(rows: dict[str, list]) -> dict[str, list]:
-        return rows | {"text": [clean(t) for t in rows["text"]]}
+        return rows | {text: [clean(t) for t in rows[text]]}
 
-    return map_batches(docs, step, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema))
+    schema = ", ".join(f"{n} {f.dataType.simpleString()}" for n, f in zip(numbered, docs.schema))
+    return map_batches(docs.toDF(*numbered), step, schema).toDF(*docs.columns)
 
 
 def span_list(spans: Column) -> Column:

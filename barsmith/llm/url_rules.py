@@ -7,16 +7,18 @@ those run their regular expressions.
 
 from __future__ import annotations
 
+import json
 import re
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.llm.common import read_table
+from barsmith.llm.common import columns_of, read_table
 
 TOKEN = "[a-z0-9]+"
 BROADCAST_RULES = 100_000
+RULE_COLUMNS = "name string, verdict string, pattern string, tokens array<string>, place boolean"
 
 
 @dataclass(frozen=True)
@@ -80,33 +82,39 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
-def rule_index(urls: DataFrame, rules: tuple[UrlRule, ...]) -> DataFrame:
-    """``(token, name, verdict, pattern, place)``: every rule under the one of
-    its tokens that fewest rows of ``urls (tokens)`` hold."""
-    wanted = sorted({t for rule in rules for t in rule.tokens})
-    seen = urls.select(F.explode(F.array_distinct("tokens")).alias("token")).where(F.col("token").isin(wanted))
-    # One count for each token of a rule.
-    counts = {r["token"]: r["count"] for r in seen.groupBy("token").count().collect()}
-    rows = [(min(r.tokens, key=lambda t: (counts.get(t, 0), t)), r) for r in rules]
-    entry = lambda token, r: F.struct(
-        F.lit(token).alias("token"),
-        F.lit(r.name).alias("name"),
-        F.lit(r.verdict).alias("verdict"),
-        F.lit(r.pattern).alias("pattern"),
-        F.lit(r.place).alias("place"),
-    )
-    return urls.sparkSession.range(1).select(F.inline(F.array(*[entry(*row) for row in rows])))
+def rule_table(spark: SparkSession, rules: tuple[UrlRule, ...]) -> DataFrame:
+    """``rules`` as a table with the columns ``RULE_COLUMNS``, which can be
+    stored and passed to :func:`judge_urls` later."""
+    listed = F.lit(json.dumps([asdict(rule) for rule in rules]))
+    return spark.range(1).select(F.inline(F.from_json(listed, f"array<struct<{RULE_COLUMNS}>>")))
 
 
-def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...], default: str = "allow") -> DataFrame:
+def rule_index(urls: DataFrame, rules: DataFrame, small: bool) -> DataFrame:
+    """``(token, name, verdict, pattern, place)``: every rule under the one of
+    its tokens that fewest rows of ``urls (tokens)`` hold. ``small`` rules are
+    sent to all tasks."""
+    keys = rules.select("name", "verdict", "pattern", "place", F.explode("tokens").alias("token"))
+    wanted = keys.select("token").distinct()
+    held = urls.select(F.explode(F.array_distinct("tokens")).alias("token"))
+    seen = held.join(F.broadcast(wanted) if small else wanted, "token", "left_semi").groupBy("token").agg(F.count("*").alias("n"))
+    rarest = F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "token"))["token"]
+    index = keys.join(seen, "token", "left").groupBy("name", "verdict", "pattern", "place").agg(rarest.alias("token"))
+    return F.broadcast(index) if small else index
+
+
+def judge_urls(pages: DataFrame, rules: DataFrame | tuple[UrlRule, ...], default: str = "allow") -> DataFrame:
     """The columns of ``pages`` with ``host``, ``path``, ``rule`` and ``verdict``.
 
-    Of the place rules that match, the longest decides and is named in
+    ``rules`` are a table with the columns ``RULE_COLUMNS`` or a tuple. Of the
+    place rules that match, the longest decides and is named in
     ``rule``; otherwise ``rule`` is null, and a word rule that matches or else
     ``default`` decides (``block`` wins over ``allow``). Equal addresses are judged once. Null
     addresses get ``default``. Columns of ``pages`` with these names are replaced.
     """
-    if not all(rule.tokens for rule in rules):
+    if not isinstance(rules, DataFrame):
+        rules = rule_table(pages.sparkSession, rules)
+    n_rules, bare = rules.agg(F.count("*"), F.count_if(F.coalesce(F.size("tokens"), F.lit(0)) < 1)).first()
+    if bare:
         raise ValueError("every rule needs a token to be indexed by")
     host, path = url_parts(F.col("url"))
     urls = (
@@ -115,24 +123,22 @@ def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...], default: str = "all
         .withColumn("place_text", F.concat(host, path))
         .withColumn("url_text", lower_ascii(F.col("url")))
     )
-    index = rule_index(urls, rules)
-    index = F.broadcast(index) if len(rules) <= BROADCAST_RULES else index
     matches = (
         urls.select("url", "place_text", "url_text", F.explode(F.array_distinct("tokens")).alias("token"))
-        .join(index, "token")
+        .join(rule_index(urls, rules, n_rules <= BROADCAST_RULES), "token")
         .where(F.expr("if(place, place_text, url_text) rlike pattern"))
     )
     named = F.when(F.col("place"), F.struct(F.length("name").alias("length"), "name", "verdict"))
     verdicts = matches.groupBy("url").agg(
         F.max(named).alias("longest"), F.max(F.when(~F.col("place"), F.col("verdict"))).alias("worded")
     )
-    kept = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
-    return pages.select(*kept).join(verdicts, "url", "left").select(
-        *kept,
+    host, path = url_parts(F.col("page.url"))
+    return pages.alias("page").join(verdicts.alias("found"), F.col("page.url") == F.col("found.url"), "left").select(
+        *columns_of(pages, "host", "path", "rule", "verdict", of="page"),
         host.alias("host"),
         path.alias("path"),
-        F.col("longest.name").alias("rule"),
-        F.coalesce("longest.verdict", "worded", F.lit(default)).alias("verdict"),
+        F.col("found.longest.name").alias("rule"),
+        F.coalesce("found.longest.verdict", "found.worded", F.lit(default)).alias("verdict"),
     )
 
 

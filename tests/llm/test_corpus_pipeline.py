@@ -35,6 +35,22 @@ def test_null_and_repeated_ids(spark, sf0001):
     assert pairs(clean) == sorted((i or 0, t) for i, t in rows if t != item)
 
 
+def test_columns_of_any_name(spark, data_root):
+    folder = f"{data_root}/odd"
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    names = ("row_key", "stratum", "max_symbols", "words", "windows", "kept", "component_id", "a.b", "given", "doc")
+    plain = docs
+    for name in names:
+        docs = docs.withColumn(name, F.concat(F.lit(name), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))))
+    columns = docs.columns
+    for name, stage in STAGES[:-1]:
+        docs, plain = stage(spark, docs, folder).cache(), stage(spark, plain, folder).cache()
+        assert docs.columns == columns, name
+        assert docs.count() == plain.count(), name
+        for c in names:
+            assert docs.where(F.col(f"`{c}`") != F.concat(F.lit(c), F.coalesce(F.col("doc_id").cast("string"), F.lit("")))).count() == 0
+
+
 def test_whole_run(spark, sf0001):
     encoded = run(spark, sf0001)
     assert encoded.columns == ["doc_id", "n_tokens", "ids"]

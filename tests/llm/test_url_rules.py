@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from barsmith.llm.url_rules import PLACE_RULES, WORD_RULES, judge_urls, place_rule
+from barsmith.llm.url_rules import PLACE_RULES, WORD_RULES, judge_urls, place_rule, rule_table
 
 PLACES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 URLS = [
@@ -39,9 +39,9 @@ def compare(got, want):
 
 def test_small_rows(spark):
     rows = list(enumerate(URLS)) + [(3, URLS[3]), (3, URLS[3])]
-    pages = spark.createDataFrame([(i, u, "taken", "x") for i, u in rows], "page_id long, url string, host string, name string")
+    pages = spark.createDataFrame([(i, u, "taken", "x", 1, 2) for i, u in rows], "page_id long, url string, host string, name string, worded int, longest int")
     out = judge_urls(pages, PLACE_RULES + WORD_RULES)
-    assert "name" in out.columns
+    assert {"name", "worded", "longest"} <= set(out.columns)
     compare([tuple(r) for r in out.select("page_id", "host", "path", "rule", "verdict").collect()], [(i, *plain(u)) for i, u in rows])
 
 
@@ -52,6 +52,16 @@ def test_odd_table(spark, data_root):
     compare([tuple(r) for r in out.collect()], [(i, *plain(u)) for i, u in rows])
 
 
+def test_many_rules_from_a_table(spark, tmp_path):
+    rules = [place_rule("block" if i % 3 else "allow", f"site{i}.net/news/{i % 7}/") for i in range(10_000)]
+    rule_table(spark, rules).write.parquet(f"{tmp_path}/rules")
+    rows = [(i, f"http://www.site{i}.net/news/{i % 5}/x") for i in range(0, 12_000, 3)]
+    pages = spark.createDataFrame(rows, "page_id long, url string")
+    out = judge_urls(pages, spark.read.parquet(f"{tmp_path}/rules"), "none")
+    want = [(i, ("block" if i % 3 else "allow") if i % 5 == i % 7 and i < 10_000 else "none") for i, _ in rows]
+    assert sorted(tuple(r) for r in out.select("page_id", "verdict").collect()) == want
+
+
 def test_empty_table_and_bad_rules(spark):
     pages = spark.createDataFrame([], "page_id long, url string")
     assert judge_urls(pages, PLACE_RULES).count() == 0
