@@ -12,24 +12,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.llm.bpe import encode_texts, share_lexicon
-from barsmith.llm.common import read_table, stored
+from barsmith.llm.common import columns_of, read_table, stored
 from barsmith.llm.decontaminate import benchmark_matches
 from barsmith.llm.quality_rules import judge
 from barsmith.llm.secrets import redact_secrets, train_model
 from barsmith.llm.simhash import near_duplicates
 
 
-def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
-    kept = judge(keyed, read_table(spark, data_dir, "labels")).where("kept").select("row_key").distinct()
-    return keyed.join(kept, "row_key", "left_semi").drop("row_key")
+def with_row_key(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a key that only equal rows share, as ids may be null or
+    repeated, and the name of its column, which ``docs`` doesn't have."""
+    key = "row_key"
+    while key in map(str.lower, docs.columns):
+        key += "_"
+    return docs.withColumn(key, F.xxhash64(*columns_of(docs))), key
 
 
-def with_row_key(docs: DataFrame) -> DataFrame:
-    """``docs`` with a ``row_key`` that only equal rows share; ids may be null
-    or repeated."""
-    return docs.withColumn("row_key", F.xxhash64(*docs.columns))
+def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents that pass the quality rules."""
+    keyed, key = with_row_key(docs)
+    judged = judge(keyed.select(key, "doc_id", "text", "lang"), read_table(spark, data_dir, "labels"))
+    return keyed.join(judged.where("kept").select(key).distinct(), key, "left_semi").drop(key)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -38,20 +41,20 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     A null id comes after all others, and one of several rows with the smallest
     id is kept. Different texts with the same id, or without one, are documents
     of their own."""
-    keyed = with_row_key(docs)
-    groups = near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+    keyed, key = with_row_key(docs)
+    rows = keyed.select(F.col(key).alias("row_key"), "doc_id", "text")
+    groups = near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text"))
     groups = groups.select(F.col("doc_id").alias("row_key"), "component_id").distinct()
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
-    first = keyed.select("row_key", "doc_id").join(groups, "row_key").groupBy("component_id").agg(F.min(order).alias("first"))
-    return keyed.join(first.select("first.row_key"), "row_key", "left_semi").select(docs.columns).dropDuplicates()
+    first = rows.select("row_key", "doc_id").join(groups, "row_key").groupBy("component_id").agg(F.min(order).alias("first"))
+    return keyed.join(first.select(F.col("first.row_key").alias(key)), key, "left_semi").drop(key).dropDuplicates()
 
 
 def drop_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that repeat no benchmark item."""
-    keyed = with_row_key(docs)
-    found = benchmark_matches(keyed.select(F.col("row_key").alias("doc_id"), "text"), read_table(spark, data_dir, "benchmark"))
-    found = found.select(F.col("doc_id").alias("row_key")).distinct()
-    return keyed.join(found, "row_key", "left_anti").select(docs.columns)
+    keyed, key = with_row_key(docs)
+    found = benchmark_matches(keyed.select(F.col(key).alias("doc_id"), "text"), read_table(spark, data_dir, "benchmark"))
+    return keyed.join(found.select(F.col("doc_id").alias(key)).distinct(), key, "left_anti").drop(key)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
