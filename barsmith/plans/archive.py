@@ -12,7 +12,9 @@ from barsmith.operators import bars as B
 from barsmith.operators import closing as C
 from barsmith.operators import gaps as G
 from barsmith.operators import reports as R
+from barsmith.operators import orders as O
 from barsmith.operators.feed import carried_final_bars, live_bar_feed, running_bars
+from barsmith.operators.indicators import bar_indicators as indicators_of
 from barsmith.operators.volume import volume_bars as bars_by_volume
 from barsmith.plans.common import fresh_dir, history, trades
 from barsmith.sinks.files import write_lines
@@ -205,3 +207,21 @@ def daily_market_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def volume_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars of 100,000 contracts per symbol, so busy periods get more bars than quiet ones."""
     return bars_by_volume(history(spark, data_dir).select("symbol", "seq", "timestamp", "side", "size", "price"))
+
+
+def merged_filled_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minute bars over all instruments merged into one series, idle minutes carried flat."""
+    return G.fill_gaps(merged_minute_bars(spark, data_dir), (), "1 minute")
+
+
+def bar_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moving averages, price bands, relative strength and true range on gap-free hourly bars of valid prices."""
+    bars = B.trade_bars(trades(spark, data_dir).where("price > 0"), SYMBOL, "1 hour")
+    return indicators_of(G.fill_gaps(bars, SYMBOL, "1 hour"))
+
+
+def order_price_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each incoming order rebuilt from its fills, with what it paid and the price before it and a minute later."""
+    fills = fresh_dir(spark, "fills")
+    O.fills_by_time(history(spark, data_dir)).write.parquet(fills)
+    return O.price_impact(spark.read.parquet(fills))

@@ -72,6 +72,41 @@ def test_final_bars_and_filling(sample):
     assert not b5.is_filled
 
 
+def test_single_series_is_filled_by_ranges_of_time(spark, sf001, monkeypatch):
+    from barsmith.plans import archive
+
+    monkeypatch.setattr(G, "RANGE_WINDOWS", 7)
+    # One symbol of the archive as a series without keys, and as a keyed one.
+    bars = archive.minute_bars(spark, sf001)
+    symbol = bars.groupBy("symbol").count().orderBy("count", "symbol").where("count > 20").first().symbol
+    bars = bars.where(F.col("symbol") == symbol).cache()
+    keyed = G.fill_gaps(bars, ("symbol",)).drop("symbol")
+    single = G.fill_gaps(bars.drop("symbol"), ())
+    assert single.count() > 1.5 * bars.count()
+    assert single.exceptAll(keyed).count() == keyed.exceptAll(single).count() == 0
+    assert G.gap_report(bars, ()).collect() == G.gap_report(bars, ("symbol",)).drop("symbol").collect()
+
+
+def test_prices_around_orders(spark):
+    from barsmith.operators.orders import fills_by_time, price_impact
+
+    # Trades made up for the test; two fills of one order, a copy, a null time.
+    rows = [
+        ("a", 1, "X", t(0, 0, 1), "Buy", 2, 10.0), ("b", 2, "X", t(0, 0, 1), "Buy", 1, 13.0), ("a", 9, "X", t(0, 0, 1), "Buy", 2, 10.0),
+        ("c", 3, "X", t(0, 0, 1), None, 5, 9.0), ("d", 4, "X", t(0, 1, 1), "Sell", 1, 8.0), ("e", 5, "X", t(3, 59, 30), "Buy", 1, 7.0),
+        ("f", 6, "X", t(4, 0, 29), "Buy", 1, 6.0), ("g", 7, "X", None, "Buy", 1, 5.0), ("h", 8, "Y", t(4, 0, 29), "Buy", 1, 0.0),
+    ]
+    history = spark.createDataFrame(rows, "trdMatchID string, seq long, symbol string, timestamp timestamp, side string, size long, price double")
+    found = price_impact(fills_by_time(history)).orderBy("timestamp", "side").collect()
+    assert [tuple(r)[1:] for r in found] == [
+        (t(0, 0, 1), "Buy", 2, 3, 11.0, 13.0, None, 8.0),
+        (t(0, 0, 1), "Sell", 1, 5, 9.0, 9.0, None, 8.0),
+        (t(0, 1, 1), "Sell", 1, 1, 8.0, 8.0, 9.0, 8.0),
+        (t(3, 59, 30), "Buy", 1, 1, 7.0, 7.0, 8.0, 6.0),
+        (t(4, 0, 29), "Buy", 1, 1, 6.0, 6.0, 7.0, 6.0),
+    ]
+
+
 def test_running_bars(sample):
     rows = {r.seq: r for r in running_bars(sample.drop("arrival_ts")).collect()}
     assert len(rows) == 7
